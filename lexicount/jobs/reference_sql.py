@@ -166,3 +166,281 @@ counts AS (
 SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY cnt DESC, word) AS BIGINT) AS rank, word, cnt
 FROM counts QUALIFY rank <= 20
 """
+
+
+RAW = _corpus_ctes(stop_list=None, min_len=1, drop_ints=False)
+UNSCRUBBED = _corpus_ctes(patterns=(), stop_list=None, min_len=1, drop_ints=False)
+
+FILE_NAMES_AND_LABELS_SQL = CORPUS + """
+SELECT file_id, file_name, hidden, label FROM files
+"""
+
+LABEL_COLLISIONS_SQL = CORPUS + """
+SELECT label, count(DISTINCT file_name) AS n_names, count(DISTINCT file_id) AS n_files,
+       list_sort(list(DISTINCT file_name)) AS names
+FROM files WHERE NOT hidden GROUP BY label HAVING count(DISTINCT file_name) >= 2
+"""
+
+LOAD_STOP_WORDS_SQL = """
+SELECT entry AS word, min(line_no) AS first_line FROM stop_lists
+WHERE list_name = 'english' AND length(entry) > 0 GROUP BY entry
+"""
+
+INGEST_CORPUS_LINES_SQL = CORPUS + """
+SELECT file_id, file_name, line_no, piece, line FROM corpus_lines
+"""
+
+_SCANNED = CORPUS + """,
+scanned AS (
+  SELECT f.file_name, f.uri, string_split_regex(regexp_replace(
+           CASE WHEN starts_with(l.line, chr(65279)) THEN substr(l.line, 2) ELSE l.line END,
+           '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') AS parts
+  FROM text_lines l JOIN files f ON f.file_id = l.file_id AND NOT f.hidden
+  WHERE l.line IS NOT NULL
+),
+scanned_lines AS (SELECT file_name, uri, unnest(parts) AS line FROM scanned)"""
+
+LINE_SCAN_SQL = _SCANNED + """
+SELECT file_name, line FROM scanned_lines
+"""
+
+MULTI_PATH_SCAN_SQL = _SCANNED + """
+SELECT file_name, count(*) AS n_lines FROM (
+  SELECT file_name FROM scanned_lines WHERE starts_with(regexp_replace(uri, '^file://', ''), '/corpora/drama/')
+  UNION ALL
+  SELECT file_name FROM scanned_lines WHERE starts_with(regexp_replace(uri, '^file://', ''), '/corpora/')
+) GROUP BY file_name
+"""
+
+_LEGACY = """
+WITH lines AS (
+  SELECT report_id, line_no, any_value(label) AS label, any_value(line) AS line
+  FROM legacy_reports GROUP BY report_id, line_no
+),
+tagged AS (
+  SELECT *, regexp_full_match(line, '([0-9]+): ([^ \\t\\n\\x0B\\f\\r]+), ([0-9]+)') AS ok FROM lines
+),
+parsed AS (
+  SELECT report_id, label, line_no,
+         TRY_CAST(regexp_extract(line, '^([0-9]+): ', 1) AS BIGINT) AS rank,
+         regexp_extract(line, '^[0-9]+: (.*), [0-9]+$', 1) AS word,
+         TRY_CAST(regexp_extract(line, ', ([0-9]+)$', 1) AS BIGINT) AS cnt
+  FROM tagged WHERE ok
+)"""
+
+PARSE_LEGACY_REPORTS_SQL = _LEGACY + """
+SELECT report_id, label, line_no, rank, word, cnt FROM parsed WHERE rank IS NOT NULL AND cnt IS NOT NULL
+"""
+
+VALIDATE_LEGACY_REPORTS_SQL = _LEGACY + """,
+ordered AS (
+  SELECT report_id, word,
+         rank = row_number() OVER (PARTITION BY report_id ORDER BY line_no) AS rank_ok,
+         coalesce(cnt <= lag(cnt) OVER (PARTITION BY report_id ORDER BY line_no), true) AS cnt_ok
+  FROM parsed WHERE rank IS NOT NULL AND cnt IS NOT NULL
+),
+agg AS (
+  SELECT report_id, count(*) AS n_parsed, bool_and(rank_ok) AS ranks_ok, bool_and(cnt_ok) AS counts_ok,
+         count(DISTINCT word) = count(*) AS words_ok
+  FROM ordered GROUP BY report_id
+),
+reps AS (SELECT report_id, count(DISTINCT line_no) AS n_lines FROM lines GROUP BY report_id)
+SELECT r.report_id, r.n_lines, coalesce(a.n_parsed, 0) AS n_parsed,
+       coalesce(a.ranks_ok, true) AS ranks_ok, coalesce(a.counts_ok, true) AS counts_ok,
+       coalesce(a.words_ok, true) AS words_ok,
+       coalesce(a.n_parsed, 0) = r.n_lines AND coalesce(a.n_parsed, 0) > 0
+         AND coalesce(a.ranks_ok, true) AND coalesce(a.counts_ok, true) AND coalesce(a.words_ok, true) AS valid
+FROM reps r LEFT JOIN agg a USING (report_id)
+"""
+
+PENDING_BATCHES_SQL = """
+WITH b AS (SELECT batch_id, lower(status) AS status, retry_of FROM load_batches),
+todo AS (
+  SELECT batch_id, status, 'unfinished' AS reason FROM b WHERE status = 'running'
+  UNION ALL
+  SELECT batch_id, status, 'failed_no_retry' FROM b WHERE status = 'failed'
+    AND batch_id NOT IN (SELECT retry_of FROM b WHERE status = 'committed' AND retry_of IS NOT NULL)
+)
+SELECT t.batch_id, t.status, (SELECT count(*) FROM text_lines l WHERE l.batch_id = t.batch_id) AS n_rows, t.reason
+FROM todo t
+"""
+
+DUPLICATE_LINE_DELIVERIES_SQL = """
+WITH c AS (SELECT batch_id FROM load_batches WHERE lower(status) = 'committed'),
+r AS (SELECT l.*, l.batch_id IN (SELECT batch_id FROM c) AS committed FROM text_lines l)
+SELECT file_id, line_no, count(*) AS n_rows, count(DISTINCT batch_id) AS n_batches,
+       count(DISTINCT CASE WHEN committed THEN batch_id END) AS n_committed_batches,
+       arg_max(batch_id, CASE WHEN committed THEN (epoch_us(arrived_at), batch_id) END) AS kept_batch
+FROM r GROUP BY file_id, line_no HAVING count(*) >= 2
+"""
+
+ARRIVAL_LAG_REPORT_SQL = """
+SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(written_at) > 7200000000) AS n_late,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(written_at) < 0) AS n_early,
+       CAST(floor(max(epoch_us(arrived_at) - epoch_us(written_at)) / 1000000) AS BIGINT) AS max_lag_s
+FROM text_lines GROUP BY 1
+"""
+
+REGEX_SCRUB_SQL = CORPUS + """
+SELECT file_id, line_no, piece,
+       regexp_replace(regexp_replace(lower(line), '''s', ' ', 'g'), '''', ' ', 'g') AS line
+FROM corpus_lines
+"""
+
+WHITESPACE_TOKENIZE_SQL = CORPUS + """,
+t AS (SELECT file_id, line_no, piece, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS toks FROM corpus_lines)
+SELECT file_id, line_no, piece, CAST(generate_subscripts(toks, 1) AS BIGINT) AS pos, unnest(toks) AS token FROM t
+"""
+
+TOKEN_TABLE_SQL = CORPUS + """
+SELECT file_id, line_no, piece, pos, word FROM kept
+"""
+
+MERGE_PARTIAL_COUNTS_SQL = """
+SELECT file_label, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM archived_counts GROUP BY file_label, word
+"""
+
+UPSERT_ARCHIVED_COUNTS_SQL = FILE_RULES + """,
+fresh AS (
+  SELECT f.label AS file_label, k.word, count(*) AS cnt
+  FROM kept k JOIN (SELECT DISTINCT file_name, label FROM files) f USING (file_name)
+  GROUP BY 1, 2
+),
+latest AS (
+  SELECT file_label, max((saved_at, snapshot_id)) AS v FROM archived_counts GROUP BY file_label
+),
+state AS (
+  SELECT a.file_label, a.word, CAST(sum(a.cnt) AS BIGINT) AS cnt
+  FROM archived_counts a JOIN latest l ON a.file_label IS NOT DISTINCT FROM l.file_label
+   AND (a.saved_at, a.snapshot_id) = l.v
+  GROUP BY 1, 2
+)
+SELECT file_label, word, cnt, 'fresh' AS source FROM fresh
+UNION ALL
+SELECT file_label, word, cnt, 'archive' FROM state
+WHERE file_label IS NULL OR file_label NOT IN (SELECT file_label FROM fresh)
+"""
+
+DOCUMENT_FREQUENCY_SQL = CORPUS + """
+SELECT word, count(DISTINCT file_name) AS df, count(*) AS cnt FROM kept GROUP BY word
+"""
+
+FILE_TOKEN_STATS_SQL = CORPUS + """,
+raw AS (
+  SELECT file_name, count(*) AS n_lines,
+         CAST(sum(len(regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f]+'))) AS BIGINT) AS n_tokens
+  FROM corpus_lines GROUP BY file_name
+),
+k AS (SELECT file_name, count(*) AS n_kept, count(DISTINCT word) AS n_distinct FROM kept GROUP BY file_name)
+SELECT r.file_name, r.n_lines, r.n_tokens, coalesce(k.n_kept, 0) AS n_kept, coalesce(k.n_distinct, 0) AS n_distinct,
+       CASE WHEN coalesce(k.n_kept, 0) > 0 THEN k.n_distinct / k.n_kept END AS ttr
+FROM raw r LEFT JOIN k USING (file_name)
+"""
+
+WORDS_IN_ALL_FILES_SQL = CORPUS + """,
+pd AS (SELECT file_name, word, count(*) AS cnt FROM kept GROUP BY 1, 2),
+n AS (SELECT count(DISTINCT file_name) AS n FROM pd)
+SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt, min(cnt) AS min_doc_cnt, any_value((SELECT n FROM n)) AS n_docs
+FROM pd GROUP BY word HAVING count(*) = (SELECT n FROM n)
+"""
+
+HAPAX_WORDS_SQL = CORPUS + """
+SELECT word, any_value(file_name) AS file_name, any_value(line_no) AS line_no, any_value(piece) AS piece
+FROM kept GROUP BY word HAVING count(*) = 1
+"""
+
+WORD_LENGTH_DISTRIBUTION_SQL = RAW + """
+SELECT CAST(length(word) AS BIGINT) AS length, count(*) AS n_tokens, count(DISTINCT word) AS n_distinct
+FROM tokens GROUP BY 1
+"""
+
+CORPUS_STOP_WORD_CANDIDATES_SQL = RAW + """,
+n AS (SELECT count(DISTINCT file_name) AS n FROM tokens)
+SELECT word, count(DISTINCT file_name) AS df, count(DISTINCT file_name) / any_value((SELECT n FROM n)) AS share,
+       count(*) AS cnt
+FROM tokens
+WHERE word NOT IN (SELECT entry FROM stop_lists WHERE list_name = 'english')
+GROUP BY word HAVING count(DISTINCT file_name) / any_value((SELECT n FROM n)) >= 0.9
+"""
+
+STOPWORD_COVERAGE_SQL = RAW + """,
+total AS (SELECT count(*) AS n FROM tokens),
+wc AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word),
+entries AS (SELECT DISTINCT list_name, entry FROM stop_lists WHERE length(entry) > 0),
+removed AS (SELECT e.list_name, sum(w.cnt) AS n FROM entries e JOIN wc w ON w.word = e.entry GROUP BY 1)
+SELECT l.list_name, (SELECT n FROM total) AS n_tokens, CAST(coalesce(r.n, 0) AS BIGINT) AS n_removed,
+       CASE WHEN (SELECT n FROM total) > 0 THEN coalesce(r.n, 0) / (SELECT n FROM total) END AS removed_share
+FROM (SELECT DISTINCT list_name FROM stop_lists) l LEFT JOIN removed r USING (list_name)
+"""
+
+DAILY_WORD_COUNTS_SQL = CORPUS + """
+SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word, count(*) AS cnt FROM kept GROUP BY 1, 2
+"""
+
+VOCABULARY_GROWTH_SQL = CORPUS + """,
+d AS (SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word FROM kept),
+days AS (SELECT day, count(*) AS n_tokens FROM d GROUP BY day),
+firsts AS (SELECT word, min(day) AS day FROM d GROUP BY word),
+new AS (SELECT day, count(*) AS n_new FROM firsts GROUP BY day)
+SELECT day, n_tokens, coalesce(n_new, 0) AS n_new,
+       CAST(sum(coalesce(n_new, 0)) OVER (ORDER BY day) AS BIGINT) AS n_cumulative
+FROM days LEFT JOIN new USING (day)
+"""
+
+TF_IDF_TOP_TERMS_SQL = CORPUS + """,
+pd AS (SELECT file_name, word, count(*) AS tf FROM kept GROUP BY 1, 2),
+n AS (SELECT count(DISTINCT file_name) AS n FROM pd),
+dfs AS (SELECT word, count(*) AS df FROM pd GROUP BY word),
+scored AS (SELECT p.file_name, p.word, p.tf, d.df, p.tf * ln((SELECT n FROM n) / d.df) AS score
+           FROM pd p JOIN dfs d USING (word))
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS BIGINT) AS rank,
+       word, tf, df, score
+FROM scored QUALIFY rank <= 10
+"""
+
+CHARACTERISTIC_WORDS_SQL = CORPUS + """,
+gc AS (
+  SELECT f.collection, k.word, count(*) AS a FROM kept k JOIN files f USING (file_id)
+  WHERE f.collection IS NOT NULL GROUP BY 1, 2
+),
+wt AS (SELECT word, sum(a) AS t FROM gc GROUP BY word),
+ct AS (SELECT collection, sum(a) AS c FROM gc GROUP BY collection),
+g AS (SELECT sum(a) AS n FROM gc),
+x AS (
+  SELECT gc.collection, gc.word, gc.a, wt.t - gc.a AS b, CAST(ct.c AS DOUBLE) AS c,
+         CAST((SELECT n FROM g) - ct.c AS DOUBLE) AS d
+  FROM gc JOIN wt USING (word) JOIN ct USING (collection)
+),
+s AS (
+  SELECT collection, word, a, b,
+         2 * ((CASE WHEN a > 0 THEN a * ln(a / (c * (a + b) / (c + d))) ELSE 0 END)
+            + (CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END)) AS g2
+  FROM x WHERE d = 0 OR a / c > b / d
+)
+SELECT collection, CAST(row_number() OVER (PARTITION BY collection ORDER BY g2 DESC, word) AS BIGINT) AS rank,
+       word, CAST(a AS BIGINT) AS a, CAST(b AS BIGINT) AS b, g2
+FROM s QUALIFY rank <= 10
+"""
+
+ZIPF_EXPONENT_FIT_SQL = CORPUS + """,
+r AS (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, word) AS rank, count(*) AS cnt
+  FROM kept GROUP BY word QUALIFY rank <= 1000
+)
+SELECT count(*) AS n_points,
+       CASE WHEN count(*) >= 2 THEN regr_slope(ln(cnt), ln(rank)) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(ln(cnt), ln(rank)) END AS intercept,
+       CASE WHEN count(*) >= 2 THEN -regr_slope(ln(cnt), ln(rank)) END AS exponent,
+       CASE WHEN count(*) >= 2 THEN regr_r2(ln(cnt), ln(rank)) END AS r2
+FROM r
+"""
+
+ROLLUP_CONSISTENCY_CHECK_SQL = FILE_RULES + """,
+by_file AS (SELECT word, sum(cnt) AS s FROM (SELECT file_name, word, count(*) AS cnt FROM kept GROUP BY 1, 2)
+            GROUP BY word),
+direct AS (SELECT word, count(*) AS c FROM kept GROUP BY word)
+SELECT count(*) AS n_words, count(*) FILTER (WHERE s IS DISTINCT FROM c) AS n_mismatched,
+       CAST(coalesce(sum(s), 0) AS BIGINT) AS total_by_file, CAST(coalesce(sum(c), 0) AS BIGINT) AS total_direct
+FROM by_file FULL JOIN direct USING (word)
+"""
