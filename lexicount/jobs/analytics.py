@@ -151,3 +151,44 @@ def rollup_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     cleaning = store.file_cleaning()
     lines = store.lines()
     return stats.rollup_check(reports.file_counts(lines, cleaning), reports.corpus_counts(lines, cleaning))
+
+
+def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated vocabulary size (HyperLogLog++, 1% relative deviation)."""
+    from lexicount.operators.sketches import approx_distinct
+
+    store = _store(spark, base)
+    return approx_distinct(store.tokens(store.corpus_cleaning()))
+
+
+def approx_distinct_words_by_file(spark: SparkSession, base: str) -> DataFrame:
+    from lexicount.operators.sketches import approx_distinct
+
+    store = _store(spark, base)
+    return approx_distinct(store.tokens(store.corpus_cleaning()), by="file_name")
+
+
+def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
+    """Words holding at least 0.1% of the kept tokens, with their counts."""
+    from lexicount.operators.sketches import heavy_words
+
+    store = _store(spark, base)
+    counts = reports.corpus_counts(store.lines(), store.corpus_cleaning()).checkpoint(eager=True)
+    return heavy_words(counts, 0.001)
+
+
+def approx_count_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from lexicount.operators.sketches import count_quantiles
+
+    store = _store(spark, base)
+    return count_quantiles(reports.corpus_counts(store.lines(), store.corpus_cleaning()))
+
+
+def sampled_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Corpus counts estimated from a 10% sample of corpus lines."""
+    from lexicount.operators.sketches import sampled_counts
+    from lexicount.operators.tokens import clean_tokens
+
+    store = _store(spark, base)
+    cleaning = store.corpus_cleaning()
+    return sampled_counts(store.lines(), lambda df: clean_tokens(df, cleaning), fraction=0.1)

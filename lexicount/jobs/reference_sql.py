@@ -24,9 +24,18 @@ def _scrub(expr: str, patterns) -> str:
 
 
 def _corpus_ctes(patterns=PUNCT_PATTERNS, stop_list: str | None = STOP_LIST, min_len: int = 3,
-                 drop_ints: bool = True) -> str:
+                 drop_ints: bool = True, first_arrival: bool = False) -> str:
     """CTEs: files, corpus_rows, corpus_lines, tokens (all tokens with
-    position), kept (tokens under the given rules)."""
+    position), kept (tokens under the given rules).
+
+    first_arrival: the rows of an arrival stream instead of the loaded
+    corpus (no batch rules; per key the earliest arrival, then the smallest
+    batch id)."""
+    if first_arrival:
+        order, batch_rule = "l.arrived_at, l.batch_id", ""
+    else:
+        order = "l.arrived_at DESC, l.batch_id DESC"
+        batch_rule = "WHERE l.batch_id IN (SELECT batch_id FROM load_batches WHERE lower(status) = 'committed')"
     keep = ["true"]
     if min_len > 1:
         keep.append(f"length(word) >= {min_len}")
@@ -47,31 +56,31 @@ WITH files AS (
 corpus_rows AS (
   SELECT * FROM (
     SELECT l.*, f.file_name,
-           row_number() OVER (PARTITION BY l.file_id, l.line_no ORDER BY l.arrived_at DESC, l.batch_id DESC) AS rn
+           row_number() OVER (PARTITION BY l.file_id, l.line_no ORDER BY {order}) AS rn
     FROM text_lines l
     JOIN files f ON f.file_id = l.file_id AND NOT f.hidden
-    WHERE l.batch_id IN (SELECT batch_id FROM load_batches WHERE lower(status) = 'committed')
+    {batch_rule}
   ) WHERE rn = 1
 ),
 split_rows AS (
-  SELECT file_id, file_name, line_no, written_at,
+  SELECT file_id, file_name, line_no, written_at, arrived_at, batch_id,
          string_split_regex(regexp_replace(
            CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
            '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') AS parts
   FROM corpus_rows WHERE line IS NOT NULL
 ),
 corpus_lines AS (
-  SELECT file_id, file_name, line_no, written_at,
+  SELECT file_id, file_name, line_no, written_at, arrived_at, batch_id,
          CAST(generate_subscripts(parts, 1) AS BIGINT) AS piece, unnest(parts) AS line
   FROM split_rows
 ),
 token_lists AS (
-  SELECT file_id, file_name, line_no, piece, written_at,
+  SELECT file_id, file_name, line_no, piece, written_at, arrived_at,
          regexp_extract_all({_scrub('lower(line)', patterns)}, '[^ \\t\\n\\r\\f]+') AS toks
   FROM corpus_lines
 ),
 tokens AS (
-  SELECT file_id, file_name, line_no, piece, written_at,
+  SELECT file_id, file_name, line_no, piece, written_at, arrived_at,
          CAST(generate_subscripts(toks, 1) AS BIGINT) AS pos, unnest(toks) AS word
   FROM token_lists
 ),

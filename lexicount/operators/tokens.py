@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import is_integer_token, lowercase, scrub, token_array
-from lexicount.runtime import broadcast_if_small
 
 
 def tokenize(df: DataFrame, col: str = "line", out: str = "word", with_pos: bool = False) -> DataFrame:
@@ -43,10 +42,12 @@ def drop_integers(df: DataFrame, col: str = "word") -> DataFrame:
 
 
 def drop_stopwords(df: DataFrame, stop_df: DataFrame, col: str = "word") -> DataFrame:
-    """Drop tokens exactly equal to a stop word (a broadcast anti join when
-    the list is small enough, a shuffled one otherwise)."""
-    stops = broadcast_if_small(stop_df.select(F.col("word").alias(col)).distinct())
-    return df.join(stops, col, "left_anti")
+    """Drop tokens exactly equal to a stop word.
+
+    A left anti join; list loaders mark lists of checked small size for
+    broadcast, so the join runs map-side next to the tokenizer.
+    """
+    return df.join(stop_df.select(F.col("word").alias(col)), col, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -38,9 +38,10 @@ def kept_rows(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFr
     """Stored rows that form the corpus, one per (file_id, line_no).
 
     Columns: file_id, file_name, line_no, line, batch_id, written_at,
-    arrived_at. The dedup is a per-key row_number = 1, which Spark evaluates
-    with a partial WindowGroupLimit before the shuffle, so exact repeats are
-    dropped map-side.
+    arrived_at. The rows are hash-partitioned on the key once and the copy is
+    picked by a per-key row_number = 1 after the shuffle, so the sort runs in
+    every shuffle partition in parallel whatever the input's split count (a
+    map-side pre-sort would run in one task per input split).
     """
     files = broadcast_if_small(visible_files(text_files).select("file_id", "file_name"))
     batches = broadcast_if_small(committed_batches(load_batches))
@@ -52,7 +53,8 @@ def kept_rows(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFr
         F.col("arrived_at").desc(), F.col("batch_id").desc()
     )
     return (
-        rows.withColumn("_copy", F.row_number().over(latest))
+        rows.repartition("file_id", "line_no")
+        .withColumn("_copy", F.row_number().over(latest))
         .where(F.col("_copy") == 1)
         .drop("_copy")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import regex_compiles
+from lexicount.runtime import BROADCAST_MAX_ROWS, broadcast_if_small
 
 # A pattern list longer than this is not a scrub list but data.
 MAX_PATTERNS = 10_000
@@ -29,16 +30,20 @@ def stop_words(stop_lists: DataFrame, list_name: str) -> DataFrame:
 
     Entries are compared as exact strings (no trimming or case folding).
     Empty entries are dropped since no token is empty; blank ones are kept.
-    Raises MissingListError when the list does not exist.
+    Raises MissingListError when the list does not exist. One bounded job
+    checks both that the list exists and that it is small enough to
+    broadcast; a larger list is returned unmarked and joined with a shuffle.
     """
     rows = stop_lists.where(F.col("list_name") == list_name)
-    if rows.limit(1).count() == 0:
+    n = rows.limit(BROADCAST_MAX_ROWS + 1).count()
+    if n == 0:
         raise MissingListError(f"stop list {list_name!r} does not exist")
-    return (
+    words = (
         rows.where(F.length("entry") > 0)
         .groupBy(F.col("entry").alias("word"))
         .agg(F.min("line_no").alias("first_line"))
     )
+    return F.broadcast(words) if n <= BROADCAST_MAX_ROWS else words
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +56,7 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
         df.limit(1).count()
     except Exception as exc:
         raise MissingListError(f"cannot read stop-word list {path}") from exc
-    return df.where(F.length("value") > 0).select(F.col("value").alias("word")).distinct()
+    return broadcast_if_small(df.where(F.length("value") > 0).select(F.col("value").alias("word")).distinct())
 
 
 def pattern_table(scrub_patterns: DataFrame) -> DataFrame:
