@@ -192,3 +192,28 @@ def sampled_word_counts(spark: SparkSession, base: str) -> DataFrame:
     store = _store(spark, base)
     cleaning = store.corpus_cleaning()
     return sampled_counts(store.lines(), lambda df: clean_tokens(df, cleaning), fraction=0.1)
+
+
+def _profile_vectors(store: CorpusStore) -> DataFrame:
+    """Per-document counts of the per-file report restricted to words of at
+    least 3 code points that are not integers (the corpus rules)."""
+    return _doc_counts(store, store.corpus_cleaning())
+
+
+def most_similar_file(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's most similar other document by cosine of counts."""
+    from lexicount.operators.similarity import nearest_documents
+
+    store = _store(spark, base)
+    return nearest_documents(_profile_vectors(store))
+
+
+def similar_file_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Near-copy groups: components of links with cosine >= 0.8."""
+    from lexicount.operators.similarity import connected_components, doc_norms, similarity_links
+
+    store = _store(spark, base)
+    vectors = _profile_vectors(store).checkpoint(eager=True)
+    links = similarity_links(vectors, 0.8)
+    groups = connected_components(doc_norms(vectors), links)
+    return groups.select(F.col("doc").alias("file_name"), "group_id", "group_size")

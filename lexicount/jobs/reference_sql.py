@@ -453,3 +453,34 @@ SELECT count(*) AS n_words, count(*) FILTER (WHERE s IS DISTINCT FROM c) AS n_mi
        CAST(coalesce(sum(s), 0) AS BIGINT) AS total_by_file, CAST(coalesce(sum(c), 0) AS BIGINT) AS total_direct
 FROM by_file FULL JOIN direct USING (word)
 """
+
+INCREMENTAL_WORD_COUNTS_SQL = WORD_COUNTS_SQL
+
+_PAIRS = CORPUS + """,
+v AS (SELECT file_name, word, count(*) AS cnt FROM kept GROUP BY 1, 2),
+n AS (SELECT file_name, sqrt(sum(cnt * cnt)) AS norm FROM v GROUP BY 1 HAVING sum(cnt * cnt) > 0),
+dots AS (
+  SELECT a.file_name AS d1, b.file_name AS d2, sum(a.cnt * b.cnt) AS dot
+  FROM v a JOIN v b ON a.word = b.word AND a.file_name <> b.file_name GROUP BY 1, 2
+),
+pairs AS (
+  SELECT n1.file_name AS d1, n2.file_name AS d2, coalesce(dots.dot, 0) / (n1.norm * n2.norm) AS sim
+  FROM n n1 JOIN n n2 ON n1.file_name <> n2.file_name
+  LEFT JOIN dots ON dots.d1 = n1.file_name AND dots.d2 = n2.file_name
+)"""
+
+MOST_SIMILAR_FILE_SQL = _PAIRS + """
+SELECT d1 AS file_name, d2 AS nearest, sim AS similarity FROM pairs
+QUALIFY row_number() OVER (PARTITION BY d1 ORDER BY sim DESC, d2) = 1
+"""
+
+SIMILAR_FILE_GROUPS_SQL = _PAIRS.replace("WITH files AS", "WITH RECURSIVE files AS", 1) + """,
+edges AS (SELECT d1 AS a, d2 AS b FROM pairs WHERE sim >= 0.8 - 1e-12),
+reach(v, r) AS (
+  SELECT file_name, file_name FROM n
+  UNION
+  SELECT reach.v, edges.b FROM reach JOIN edges ON edges.a = reach.r
+),
+groups AS (SELECT v AS file_name, min(r) AS group_id FROM reach GROUP BY v)
+SELECT file_name, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""

@@ -166,3 +166,17 @@ def upsert_archived_counts(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "archive_snapshot")
     publish(spark, out, lambda staging: result.write.mode("errorifexists").parquet(staging))
     return spark.read.parquet(out)
+
+
+def incremental_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Corpus counts kept up to date batch by batch in a state folder. The
+    job is run twice, the first run stopping halfway, to show that resuming
+    from the state neither loses nor repeats a batch."""
+    from lexicount.operators.incremental import update_counts
+
+    store = _store(spark, base)
+    state = scratch_path(spark, "incremental_counts")
+    args = (store.table("text_lines"), store.table("text_files"), store.table("load_batches"),
+            store.corpus_cleaning())
+    update_counts(spark, state, *args, batches_per_step=4, max_steps=3)
+    return update_counts(spark, state, *args, batches_per_step=4)
