@@ -17,6 +17,17 @@ PUNCT_PATTERNS = (r"\,", r"\.", r"\[", r"\]")
 STOP_LIST = "english"
 
 
+def _lower(expr: str) -> str:
+    """Full Unicode lowercasing, as Spark's lower does it.
+
+    DuckDB's lower maps characters one by one; Unicode's full mapping also
+    turns 'İ' into 'i' plus a combining dot above, and a capital sigma that
+    ends a word into the final form 'ς'.
+    """
+    return (f"lower(regexp_replace(replace({expr}, 'İ', 'i̇'), "
+            r"'(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g'))")
+
+
 def _scrub(expr: str, patterns) -> str:
     for p in patterns:
         expr = f"regexp_replace({expr}, '{p}', ' ', 'g')"
@@ -76,7 +87,7 @@ corpus_lines AS (
 ),
 token_lists AS (
   SELECT file_id, file_name, line_no, piece, written_at, arrived_at,
-         regexp_extract_all({_scrub('lower(line)', patterns)}, '[^ \\t\\n\\r\\f]+') AS toks
+         regexp_extract_all({_scrub(_lower('line'), patterns)}, '[^ \\t\\n\\r\\f]+') AS toks
   FROM corpus_lines
 ),
 tokens AS (
@@ -291,9 +302,9 @@ SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, count(*) AS n_rows,
 FROM text_lines GROUP BY 1
 """
 
-REGEX_SCRUB_SQL = CORPUS + """
+REGEX_SCRUB_SQL = CORPUS + f"""
 SELECT file_id, line_no, piece,
-       regexp_replace(regexp_replace(lower(line), '''s', ' ', 'g'), '''', ' ', 'g') AS line
+       regexp_replace(regexp_replace({_lower('line')}, '''s', ' ', 'g'), '''', ' ', 'g') AS line
 FROM corpus_lines
 """
 
@@ -335,10 +346,10 @@ DOCUMENT_FREQUENCY_SQL = CORPUS + """
 SELECT word, count(DISTINCT file_name) AS df, count(*) AS cnt FROM kept GROUP BY word
 """
 
-FILE_TOKEN_STATS_SQL = CORPUS + """,
+FILE_TOKEN_STATS_SQL = CORPUS + f""",
 raw AS (
   SELECT file_name, count(*) AS n_lines,
-         CAST(sum(len(regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f]+'))) AS BIGINT) AS n_tokens
+         CAST(sum(len(regexp_extract_all({_lower('line')}, '[^ \\t\\n\\r\\f]+'))) AS BIGINT) AS n_tokens
   FROM corpus_lines GROUP BY file_name
 ),
 k AS (SELECT file_name, count(*) AS n_kept, count(DISTINCT word) AS n_distinct FROM kept GROUP BY file_name)
