@@ -252,7 +252,7 @@ PARSE_LEGACY_REPORTS_SQL = _LEGACY + """
 SELECT report_id, label, line_no, rank, word, cnt FROM parsed WHERE rank IS NOT NULL AND cnt IS NOT NULL
 """
 
-VALIDATE_LEGACY_REPORTS_SQL = _LEGACY + """,
+_VALIDATION = """,
 ordered AS (
   SELECT report_id, word,
          rank = row_number() OVER (PARTITION BY report_id ORDER BY line_no) AS rank_ok,
@@ -264,13 +264,18 @@ agg AS (
          count(DISTINCT word) = count(*) AS words_ok
   FROM ordered GROUP BY report_id
 ),
-reps AS (SELECT report_id, count(DISTINCT line_no) AS n_lines FROM lines GROUP BY report_id)
-SELECT r.report_id, r.n_lines, coalesce(a.n_parsed, 0) AS n_parsed,
-       coalesce(a.ranks_ok, true) AS ranks_ok, coalesce(a.counts_ok, true) AS counts_ok,
-       coalesce(a.words_ok, true) AS words_ok,
-       coalesce(a.n_parsed, 0) = r.n_lines AND coalesce(a.n_parsed, 0) > 0
-         AND coalesce(a.ranks_ok, true) AND coalesce(a.counts_ok, true) AND coalesce(a.words_ok, true) AS valid
-FROM reps r LEFT JOIN agg a USING (report_id)
+reps AS (SELECT report_id, count(DISTINCT line_no) AS n_lines FROM lines GROUP BY report_id),
+validation AS (
+  SELECT r.report_id, r.n_lines, coalesce(a.n_parsed, 0) AS n_parsed,
+         coalesce(a.ranks_ok, true) AS ranks_ok, coalesce(a.counts_ok, true) AS counts_ok,
+         coalesce(a.words_ok, true) AS words_ok,
+         coalesce(a.n_parsed, 0) = r.n_lines AND coalesce(a.n_parsed, 0) > 0
+           AND coalesce(a.ranks_ok, true) AND coalesce(a.counts_ok, true) AND coalesce(a.words_ok, true) AS valid
+  FROM reps r LEFT JOIN agg a USING (report_id)
+)"""
+
+VALIDATE_LEGACY_REPORTS_SQL = _LEGACY + _VALIDATION + """
+SELECT * FROM validation
 """
 
 PENDING_BATCHES_SQL = """
@@ -456,6 +461,19 @@ SELECT count(*) AS n_points,
 FROM r
 """
 
+REPORT_RANK_CHANGES_SQL = CORPUS + ",\n" + _LEGACY.replace("WITH lines AS", "lines AS", 1) + _VALIDATION + """,
+new AS (
+  SELECT word, CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS BIGINT) AS new_rank, count(*) AS new_cnt
+  FROM kept GROUP BY word
+)
+SELECT p.report_id, p.word, p.rank AS old_rank, p.cnt AS old_cnt, n.new_rank, n.new_cnt,
+       p.rank - n.new_rank AS delta
+FROM parsed p
+JOIN validation v ON v.report_id = p.report_id AND v.valid
+LEFT JOIN new n ON n.word = p.word
+WHERE p.label IS NULL AND p.rank IS NOT NULL AND p.cnt IS NOT NULL
+"""
+
 ROLLUP_CONSISTENCY_CHECK_SQL = FILE_RULES + """,
 by_file AS (SELECT word, sum(cnt) AS s FROM (SELECT file_name, word, count(*) AS cnt FROM kept GROUP BY 1, 2)
             GROUP BY word),
