@@ -40,7 +40,7 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn, available_now: b
 # -- line table -------------------------------------------------------------
 
 def ingest_lines(stream: DataFrame, text_files: DataFrame, out: str, checkpoint: str,
-                 available_now: bool = True, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                 available_now: bool = True, delay: str | None = DEDUP_DELAY) -> StreamingQuery:
     """Append first-arrival physical lines to a Parquet line table at `out`,
     partitioned by file_id. The file sink's commit log makes appends exactly
     once across restarts."""
@@ -155,7 +155,7 @@ def windowed_top_words(stream: DataFrame, text_files: DataFrame, cleaning: Clean
     (append mode) when it can no longer change. The watermark is set on the
     source, before any filter, so every arriving row moves event time."""
     rows = stream.withWatermark("written_at", watermark_delay)
-    rows = known_rows(rows, text_files).dropDuplicatesWithinWatermark(["file_id", "line_no"])
+    rows = known_rows(rows, text_files).dropDuplicates(["file_id", "line_no"])
     rows = on_time(rows, late_after_s)
     lines = split_physical(rows.select("file_id", "file_name", "line_no", "line", "written_at"))
     toks = clean_tokens(lines, cleaning)
@@ -171,14 +171,19 @@ def read_windowed(spark: SparkSession, out: str) -> DataFrame:
 # -- late-line routing ------------------------------------------------------
 
 def route_late_lines(stream: DataFrame, lines_out: str, quarantine_out: str, checkpoint: str,
-                     late_after_s: int = LATE_AFTER_S, delay: str = "1 day",
+                     late_after_s: int = LATE_AFTER_S, delay: str | None = DEDUP_DELAY,
                      available_now: bool = True) -> StreamingQuery:
     """Write on-time rows to the line table and late rows (lag above the
-    bound) to the quarantine, with lag_s. Exact repeated rows are kept once;
-    both tables are written per epoch, so a replay overwrites itself."""
-    rows = stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(
-        ["file_id", "line_no", "batch_id"]
-    )
+    bound) to the quarantine, with lag_s. Exact repeated rows are kept once
+    (rows equal in file_id, line_no and batch_id are copies); both tables
+    are written per epoch, so a replay overwrites itself. With delay None
+    every row key is remembered; a delay bounds the state on arrival time
+    as in first_arrivals."""
+    keys = ["file_id", "line_no", "batch_id"]
+    if delay is None:
+        rows = stream.dropDuplicates(keys)
+    else:
+        rows = stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(keys)
 
     def route(batch: DataFrame, epoch_id: int) -> None:
         sinks.write_epoch(on_time(batch, late_after_s).drop("epoch"), lines_out, epoch_id)
