@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 # this keeps every broadcast relation far below the driver's result limits.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# A relation whose optimizer size estimate is at most this is broadcast with
+# no counting job. For scans, filters, projections and semi/anti joins the
+# estimate is an upper bound on the scanned bytes (it ignores selectivity);
+# Parquet compression is the one way the decoded relation exceeds it, and the
+# margin below Spark's broadcast limits covers that.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
@@ -35,12 +42,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lexicount/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only when it has at most `max_rows` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of `df` in bytes, or None when the plan
+    cannot be inspected."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark `df` for broadcast only when it is proven small.
 
-    The check runs a bounded job (it stops reading after max_rows + 1 rows);
-    larger inputs are returned unchanged so the planner shuffles instead.
+    A relation whose size estimate is at most `max_bytes` is broadcast at
+    once. Otherwise a bounded job counts it (it stops reading after
+    max_rows + 1 rows) and it is broadcast only with at most `max_rows`
+    rows; larger inputs are returned unchanged so the planner shuffles
+    instead.
     """
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
