@@ -27,13 +27,17 @@ def _store(spark: SparkSession, base: str) -> CorpusStore:
 
 
 def _doc_counts(store: CorpusStore, cleaning: Cleaning) -> DataFrame:
-    return reports.file_counts(store.lines(), cleaning)
+    """Per-document counts, checkpointed to the shared folder: the operators
+    over them read a global scalar (such as the document total) before their
+    main query, and both then read the checkpoint instead of recounting the
+    corpus."""
+    return reports.file_counts(store.lines(), cleaning).checkpoint(eager=True)
 
 
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:
     """word, df, cnt under the corpus report's rules."""
     store = _store(spark, base)
-    return stats.document_frequency(_doc_counts(store, store.corpus_cleaning()))
+    return stats.document_frequency(reports.file_counts(store.lines(), store.corpus_cleaning()))
 
 
 def file_token_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -83,14 +87,15 @@ def word_length_distribution(spark: SparkSession, base: str) -> DataFrame:
 def corpus_stop_word_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Words in at least 90% of documents that stop list 'english' lacks."""
     store = _store(spark, base)
-    counts = reports.file_counts(store.lines(), Cleaning(patterns=tuple(store.patterns("punct"))))
+    counts = _doc_counts(store, Cleaning(patterns=tuple(store.patterns("punct"))))
     return stats.stop_word_candidates(counts, store.stop_words("english"), 0.9)
 
 
 def stopword_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Share of corpus tokens each stop list would remove."""
     store = _store(spark, base)
-    return stats.stop_list_coverage(count_words(store.raw_tokens()), store.table("stop_lists"))
+    counts = count_words(store.raw_tokens()).checkpoint(eager=True)
+    return stats.stop_list_coverage(counts, store.table("stop_lists"))
 
 
 def scrub_pattern_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -127,7 +132,7 @@ def characteristic_words(spark: SparkSession, base: str) -> DataFrame:
     toks = with_file_attributes(store.tokens(store.corpus_cleaning()), store, "collection").where(
         F.col("collection").isNotNull()
     )
-    return stats.keyness(count_words(toks, by="collection"), "collection", 10)
+    return stats.keyness(count_words(toks, by="collection").checkpoint(eager=True), "collection", 10)
 
 
 def zipf_exponent_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -213,7 +218,7 @@ def similar_file_groups(spark: SparkSession, base: str) -> DataFrame:
     from lexicount.operators.similarity import connected_components, doc_norms, similarity_links
 
     store = _store(spark, base)
-    vectors = _profile_vectors(store).checkpoint(eager=True)
+    vectors = _profile_vectors(store)
     links = similarity_links(vectors, 0.8)
     groups = connected_components(doc_norms(vectors), links)
     return groups.select(F.col("doc").alias("file_name"), "group_id", "group_size")

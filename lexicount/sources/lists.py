@@ -84,26 +84,34 @@ def pattern_table(scrub_patterns: DataFrame) -> DataFrame:
 def scrub_set(scrub_patterns: DataFrame, set_name: str) -> list[str]:
     """The ordered patterns of one set, ready to apply.
 
-    Raises MissingListError for an unknown set and InvalidPatternError when
-    any pattern of the set does not compile: a report never runs with part
-    of its set skipped.
+    Patterns in line order; empty lines and repeats of an earlier pattern
+    are skipped. Raises MissingListError for an unknown set and
+    InvalidPatternError when any pattern of the set does not compile: a
+    report never runs with part of its set skipped. One small job reads the
+    set's lines with their validity (decided by the JVM regex compiler on
+    the executors); ordering and de-duplication of the short list happen
+    here.
     """
     rows = (
-        pattern_table(scrub_patterns.where(F.col("set_name") == set_name))
-        .orderBy("pos")
+        scrub_patterns.where(F.col("set_name") == set_name)
+        .select("line_no", "pattern", regex_compiles("pattern").alias("valid"))
         .limit(MAX_PATTERNS + 1)
         .collect()
     )
     if not rows:
-        if scrub_patterns.where(F.col("set_name") == set_name).limit(1).count() == 0:
-            raise MissingListError(f"pattern set {set_name!r} does not exist")
-        return []
+        raise MissingListError(f"pattern set {set_name!r} does not exist")
     if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"pattern set {set_name!r} has more than {MAX_PATTERNS} patterns")
-    bad = [r.pattern for r in rows if not r.valid]
+        raise ValueError(f"pattern set {set_name!r} has more than {MAX_PATTERNS} lines")
+    ordered: list[str] = []
+    bad: list[str] = []
+    for r in sorted(rows, key=lambda r: r.line_no):
+        if r.pattern and r.pattern not in ordered:
+            ordered.append(r.pattern)
+            if not r.valid:
+                bad.append(r.pattern)
     if bad:
         raise InvalidPatternError(f"pattern set {set_name!r} holds invalid expressions: {bad}")
-    return [r.pattern for r in rows]
+    return ordered
 
 
 def read_patterns(spark: SparkSession, path: str) -> list[str]:
