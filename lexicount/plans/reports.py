@@ -82,11 +82,16 @@ def write_corpus_report(report: CorpusReport, path: str) -> DataFrame:
 
 
 def write_file_report(ranking: DataFrame, path: str) -> DataFrame:
-    """Write one text file per label and return the rows as read back
-    (label, rank, word, cnt)."""
-    write_ranking(ranking, path, by="label")
-    back = read_ranking(ranking.sparkSession, path, by="label")
-    return parse_ranking(back).select("label", "rank", "word", "cnt")
+    """Write one text file per label and return the ranking that was
+    written (label, rank, word, cnt).
+
+    The ranking (at most k rows per label) is checkpointed once, so the
+    write and the returned rows come from the same computed table and the
+    corpus is not counted twice; the many small per-label files are not
+    read back."""
+    ranked = ranking.checkpoint(eager=True)
+    write_ranking(ranked, path, by="label")
+    return ranked.select("label", "rank", "word", "cnt")
 
 
 def frequency_report(

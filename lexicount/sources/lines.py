@@ -140,15 +140,20 @@ def lines_per_file(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], with_file: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], with_file: bool = False, recursive: bool = False
+) -> DataFrame:
     """Read text files, one row per line (LF, CR and CRLF end a line).
 
     Several paths are read as one input with duplicates kept. Names starting
-    with '_' or '.' are skipped and '.gz' files are decompressed by the
-    reader. with_file adds the file's decoded base name as `file`.
+    with '_' or '.' are skipped, a byte-order mark at the start of a file is
+    dropped and '.gz' files are decompressed by the reader. with_file adds
+    the file's decoded base name as `file`; recursive also reads the files
+    of every sub-folder.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths)
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    df = reader.text(paths)
     if with_file:
         df = df.select(decode_base_name(F.col("_metadata.file_path")).alias("file"), F.col("value").alias("line"))
         return df.where(~is_hidden_name("file"))
