@@ -110,10 +110,3 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file at `path` (a commit marker)."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging output only)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
