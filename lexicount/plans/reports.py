@@ -114,16 +114,17 @@ def frequency_report(
     Writes <out>/corpus (one ranked file) and <out>/by_file (one file per
     label). Both are written into a hidden staging folder next to `out` and
     moved into place in one rename, so a stopped run leaves no partial
-    output at `out` and a rerun starts clean. Returns report, label, rank,
-    word, cnt.
+    output at `out` and a rerun starts clean. Both rankings are
+    checkpointed before they are written, and the rows returned (report,
+    label, rank, word, cnt) are the ones written.
     """
     spark = lines.sparkSession
     if path_exists(spark, out):
         raise FileExistsError(f"output folder already exists: {out}")
     per_doc = file_counts(lines, cleaning, doc).checkpoint(eager=True)
-    by_file = rank_by_label(per_doc, k, doc)
+    by_file = rank_by_label(per_doc, k, doc).checkpoint(eager=True)
     corpus_rules = cleaning.but(min_len=corpus_min_len, drop_ints=corpus_drop_ints)
-    corpus = top_k(merge_counts(per_doc.where(keep_word(corpus_rules))), k)
+    corpus = top_k(merge_counts(per_doc.where(keep_word(corpus_rules))), k).checkpoint(eager=True)
 
     parent, _, name = out.rstrip("/").rpartition("/")
     staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex[:12]}"
@@ -131,8 +132,6 @@ def frequency_report(
     write_ranking(by_file, f"{staging}/by_file", by="label")
     rename_path(spark, staging, out)
 
-    corpus_back = parse_ranking(read_ranking(spark, f"{out}/corpus"))
-    file_back = parse_ranking(read_ranking(spark, f"{out}/by_file", by="label"))
-    return corpus_back.select(
+    return corpus.select(
         F.lit("corpus").alias("report"), F.lit(None).cast("string").alias("label"), "rank", "word", "cnt"
-    ).unionByName(file_back.select(F.lit("by_file").alias("report"), "label", "rank", "word", "cnt"))
+    ).unionByName(by_file.select(F.lit("by_file").alias("report"), "label", "rank", "word", "cnt"))
