@@ -16,7 +16,7 @@ from lexicount.operators.counts import count_words
 from lexicount.operators.ranking import sort_counts
 from lexicount.operators.tokens import Cleaning
 from lexicount.plans import reports
-from lexicount.plans.corpus import CorpusStore, with_file_attributes
+from lexicount.plans.corpus import CorpusStore, normalised_lang, with_file_attributes
 from lexicount.runtime import checkpoint_root
 from lexicount.sources import legacy, lists
 
@@ -78,6 +78,24 @@ def hapax_words(spark: SparkSession, base: str) -> DataFrame:
     return per_word.where(F.col("_n") == 1).select("word", "_at.file_name", "_at.line_no", "_at.piece")
 
 
+def language_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """Per declared language (trimmed, lowercased, 'und' when missing):
+    n_files (documents with a kept token), n_tokens and n_distinct kept
+    words under the corpus report's rules, to size per-language stop lists.
+
+    Tokens are counted per (language, document, word) first, so the hot
+    words of a language are combined map-side before any shuffle."""
+    store = _store(spark, base)
+    toks = with_file_attributes(store.tokens(store.corpus_cleaning()), store, "lang").withColumn(
+        "lang", normalised_lang())
+    per_doc = count_words(toks, by=["lang", "file_name"])
+    return per_doc.groupBy("lang").agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.sum("cnt").cast("bigint").alias("n_tokens"),
+        F.count_distinct("word").alias("n_distinct"),
+    )
+
+
 def word_length_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Histogram of token lengths (scrubbed, unfiltered tokens)."""
     store = _store(spark, base)

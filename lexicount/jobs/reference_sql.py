@@ -375,6 +375,13 @@ SELECT word, any_value(file_name) AS file_name, any_value(line_no) AS line_no, a
 FROM kept GROUP BY word HAVING count(*) = 1
 """
 
+LANGUAGE_VOCABULARY_SQL = CORPUS + """
+SELECT coalesce(lower(trim(f.lang)), 'und') AS lang, count(DISTINCT k.file_name) AS n_files,
+       count(*) AS n_tokens, count(DISTINCT k.word) AS n_distinct
+FROM kept k JOIN files f ON f.file_id = k.file_id
+GROUP BY 1
+"""
+
 WORD_LENGTH_DISTRIBUTION_SQL = RAW + """
 SELECT CAST(length(word) AS BIGINT) AS length, count(*) AS n_tokens, count(DISTINCT word) AS n_distinct
 FROM tokens GROUP BY 1
