@@ -4,14 +4,18 @@ State lives in one folder:
 
     steps/<n>-<attempt>/lines        lines this step made current
     steps/<n>-<attempt>/superseded   earlier current lines it replaced
-    steps/<n>-<attempt>/counts       the full count table after the step
+    steps/<n>-<attempt>/delta        the change in word counts the step made
+    steps/<n>-<attempt>/counts       the full count table after the step,
+                                     written every SNAPSHOT_EVERY steps
     log/<n>-<attempt>                batch ids the step applied (the commit)
 
 A step's outputs are written first and its log entry last, each moved into
 place by one rename; a stop at any point leaves either a committed step or
 files no log entry points to, which later runs ignore. Resuming reads the
 log, skips applied batches and continues from the last committed counts,
-so no batch is lost or counted twice.
+so no batch is lost or counted twice. The current counts are the newest
+snapshot plus the deltas of the steps after it, so a step writes only as
+much as its batches change and reading stays bounded by SNAPSHOT_EVERY.
 
 A step adds the tokens of lines that become current and subtracts the
 tokens of the lines they replace (an earlier copy of the same (file_id,
@@ -29,13 +33,16 @@ from pyspark.sql import functions as F
 
 from lexicount.operators.counts import count_words, merge_counts
 from lexicount.operators.tokens import Cleaning, clean_tokens
-from lexicount.runtime import broadcast_if_small, list_names, make_dirs, rename_path
+from lexicount.runtime import broadcast_if_small, list_names, make_dirs, path_exists, rename_path
 from lexicount.sources.files import visible_files
 from lexicount.sources.lines import committed_batches, split_physical
 
 KEY = ["file_id", "line_no"]
 VERSION = ["batch_id", "arrived_at"]
 
+# Every this many steps a step also writes the full count table.
+SNAPSHOT_EVERY = 16
+
 
 @dataclass
 class IncrementalState:
@@ -62,11 +69,22 @@ class IncrementalState:
         return {r.batch_id for r in logs.select("batch_id").distinct().collect()}
 
     def counts(self) -> DataFrame:
+        """word, cnt after the last committed step: the newest snapshot plus
+        the deltas of the committed steps after it."""
         steps = self.committed_steps()
+        empty = self.spark.createDataFrame([], "word string, cnt bigint")
         if not steps:
-            return self.spark.createDataFrame([], "word string, cnt bigint")
-        n, a = steps[-1]
-        return self.spark.read.parquet(f"{self.step_dir(n, a)}/counts")
+            return empty
+        base, start = empty, 0
+        for i in range(len(steps) - 1, -1, -1):
+            snapshot = f"{self.step_dir(*steps[i])}/counts"
+            if path_exists(self.spark, snapshot):
+                base, start = self.spark.read.parquet(snapshot), i + 1
+                break
+        later = [self.spark.read.parquet(f"{self.step_dir(n, a)}/delta") for n, a in steps[start:]]
+        if not later:
+            return base
+        return merge_counts(base, *later).where(F.col("cnt") != 0)
 
     def current_lines(self) -> DataFrame | None:
         steps = self.committed_steps()
@@ -120,7 +138,7 @@ def apply_step(state: IncrementalState, text_lines: DataFrame, text_files: DataF
     if beaten is not None:
         minus = count_words(_tokens(beaten, cleaning)).withColumn("cnt", -F.col("cnt"))
         delta = merge_counts(delta, minus)
-    counts = merge_counts(state.counts(), delta).where(F.col("cnt") != 0)
+    delta = delta.where(F.col("cnt") != 0)
 
     step = state.step_dir(n, attempt)
     staging = f"{state.path}/steps/.{n}-{attempt}.staging"
@@ -128,7 +146,10 @@ def apply_step(state: IncrementalState, text_lines: DataFrame, text_files: DataF
     gone = beaten.select(*KEY, *VERSION) if beaten is not None else spark.createDataFrame(
         [], "file_id bigint, line_no bigint, batch_id bigint, arrived_at timestamp")
     gone.write.parquet(f"{staging}/superseded")
-    counts.write.parquet(f"{staging}/counts")
+    delta.write.parquet(f"{staging}/delta")
+    if n % SNAPSHOT_EVERY == 0:
+        merge_counts(state.counts(), spark.read.parquet(f"{staging}/delta")).where(
+            F.col("cnt") != 0).write.parquet(f"{staging}/counts")
     rename_path(spark, staging, step)
 
     log_staging = f"{state.path}/log/.{n}-{attempt}.staging"
