@@ -21,6 +21,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 # margin below Spark's broadcast limits covers that.
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
+# Staged tables are compressed on disk; one below this size on disk stays well
+# under Spark's broadcast limits once decoded.
+BROADCAST_STAGED_BYTES = 16 * 1024 * 1024
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
@@ -69,6 +73,25 @@ def broadcast_if_small(
     return F.broadcast(df) if n <= max_rows else df
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet below the shared checkpoint folder and read it
+    back.
+
+    This cuts the lineage, so that a lost executor costs a reread instead of
+    a recomputation, and gives later joins the true size of the table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_STAGED_BYTES) -> DataFrame:
+    """Mark a staged table for broadcast when its size on disk allows it;
+    otherwise return it as it is, for a shuffled join."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
