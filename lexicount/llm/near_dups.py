@@ -89,8 +89,9 @@ def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sets that share a band with another one, each with its block, and the
     pairs of blocks to compare.
 
-    A set's home is the smallest set it shares a band with, so near copies
-    mostly have one home. A home's sets are dealt into as many blocks as its
+    A set's home is the smallest set it shares a band with; following homes to
+    their own homes twice brings the sets of a group of near copies together.
+    A home's sets are dealt into as many blocks as its
     size asks for. Only blocks that meet in some band form a pair.
     """
     keys = sets.select("set_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
@@ -98,9 +99,14 @@ def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = staged(shared.where("first < last").select("band", "key", "first"), "shared-keys")
     members = staged(keys.join(small_side(shared), ["band", "key"]), "shared-bands")
     homes = members.groupBy("set_id").agg(F.min("first").alias("home"), F.first("n_shingles").alias("n_shingles"))
+    homes = staged(homes, "homes")
+    for _ in range(2):
+        onward = homes.select(F.col("set_id").alias("home"), F.col("home").alias("next"))
+        homes = homes.join(small_side(onward), "home").select("set_id", F.col("next").alias("home"), "n_shingles")
+        homes = staged(homes, "homes")
     cost = F.greatest(F.col("n_shingles"), F.lit(SET_COST))
     parts = homes.groupBy("home").agg(F.ceil(F.sum(cost) / BLOCK_SHINGLES).alias("parts"))
-    placed = homes.join(small_side(staged(parts, "homes")), "home").select(
+    placed = homes.join(small_side(staged(parts, "home-parts")), "home").select(
         "set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("block")
     )
     placed = staged(placed, "blocks")
