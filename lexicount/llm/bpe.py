@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -37,8 +38,9 @@ _LATIN_PATTERN = re.compile(
     f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 )
 _NOT_LATIN = re.compile("[^\u0000-\u024f]")
-CACHED_TOKENS = 1_000_000
-# Pre-tokens of more bytes are merged one by one and not cached.
+# The cache starts anew before a batch once it exceeds one of these.
+CACHED_TOKENS, CACHED_BYTES = 500_000, 32_000_000
+# Pre-tokens of more bytes are merged one by one.
 SHORT_BYTES = 64
 
 
@@ -248,6 +250,14 @@ def rank_table(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
+class _Numbers(dict):
+    """Numbers pre-tokens in order of appearance."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class Tokenizer:
     """Encodes and decodes with the ranks of a tiktoken file (its content).
     Ids are little-endian unsigned 32-bit integers."""
@@ -259,7 +269,10 @@ class Tokenizer:
         self.pairs = PairRanks(self.ranks)
         self.matcher = regex.compile(pattern)
         self.latin = _LATIN_PATTERN if pattern == SPLIT_PATTERN else None
-        self.cache: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.encoded, self.cached_bytes = _Numbers(), [], 0
 
     def split(self, text: str) -> list[str]:
         """The text's pre-tokens."""
@@ -269,27 +282,24 @@ class Tokenizer:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
-        split = [self.split(text) for text in texts]
-        if len(self.cache) >= CACHED_TOKENS:
-            self.cache.clear()
-        new = set().union(*split).difference(self.cache)
-        short, known = [], {}
-        for piece in new:
-            data = piece.encode()
-            if data in self.ranks:
-                self.cache[piece] = array("I", [self.ranks[data]]).tobytes()
-            elif len(data) <= SHORT_BYTES:
-                short.append((piece, data))
+        if len(self.encoded) > CACHED_TOKENS or self.cached_bytes > CACHED_BYTES:
+            self._forget()
+        split = [array("I", map(self.numbers.__getitem__, self.split(text))) for text in texts]
+        known = len(self.encoded)
+        new = [piece.encode() for piece in islice(self.numbers, known, None)]
+        self.encoded += [b""] * len(new)
+        short = []
+        for number, piece in enumerate(new, known):
+            if piece not in self.ranks and len(piece) <= SHORT_BYTES:
+                short.append(number)
             else:
-                known[piece] = array("I", merged(data, self.ranks)).tobytes()
+                self.encoded[number] = array("I", merged(piece, self.ranks)).tobytes()
         if short:
-            encoded = merged_together([data for _, data in short], self.byte_ids, self.pairs)
-            self.cache.update(zip((piece for piece, _ in short), encoded))
-        self.cache.update(known)
-        result = [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
-        for piece in known:
-            del self.cache[piece]
-        return result
+            together = merged_together([new[number - known] for number in short], self.byte_ids, self.pairs)
+            for number, ids in zip(short, together):
+                self.encoded[number] = ids
+        self.cached_bytes += sum(map(len, new))
+        return [b"".join(map(self.encoded.__getitem__, numbers)) for numbers in split]
 
     def decode(self, ids: bytes) -> bytes:
         """UTF-8 bytes of the text that `ids` encode."""
