@@ -25,9 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labelled documents to learn from at most. They are the first by a hash of
-# their id, half for the lexicon and half for the scale of the scores.
+# their id. Terms learned from half of them set the scale of the scores on the
+# other half; the final terms come from all.
 TRAINING_DOCUMENTS = 10_000
 LEXICON_TERMS = 5_000
+# Term counts leave a task in tables of this many rows.
+TERM_ROWS = 100_000
 SHORTEST_TERM, LONGEST_STEM = 3, 8
 FLAGGED = 0.7
 
@@ -123,9 +126,11 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch["text"], batch["toxic"]):
             (toxic if label == 1 else clean).update(_candidate_terms(folded(text)))
-        yield pd.DataFrame({"term": list(toxic), "toxic": list(toxic.values()), "clean": [clean[t] for t in toxic]})
-        rest = [t for t in clean if t not in toxic]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [clean[t] for t in rest]})
+        terms = list(toxic | clean)
+        for at in range(0, len(terms), TERM_ROWS):
+            part = terms[at : at + TERM_ROWS]
+            yield pd.DataFrame({
+                "term": pd.Series(part, dtype=object), "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
 
 
 def _excusing_phrases(texts: list[str], terms: dict[str, float]) -> list[str]:
@@ -156,23 +161,13 @@ def _fitted_scale(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, float,
     return float(beta[0]), max(0.0, float(beta[1])), max(0.0, float(beta[2]))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Lexicon:
-    """A lexicon from documents (doc_id, text) with labels (doc_id, toxic).
-
-    At most `max_documents` labelled rows are used; rows without a label or id
-    are ignored. Without a toxic document among them the lexicon is empty and
-    every score is low.
-    """
-    order = F.xxhash64(F.lit("toxicity"), "doc_id")
-    chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chosen = chosen.withColumn("place", order).orderBy("place", "doc_id").limit(max_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
-    for_terms = F.pmod(F.col("place"), F.lit(2)) == 0
-    n_toxic, n_clean = sample.where(for_terms).agg(
+def _learned_terms(sample: DataFrame) -> tuple[dict[str, float], list[str]]:
+    """Weighted terms and excusing phrases from labelled texts."""
+    n_toxic, n_clean = sample.agg(
         F.count(F.when(F.col("toxic") == 1, 1)), F.count(F.when(F.col("toxic") != 1, 1))).first()
     if not n_toxic:
-        return Lexicon({}, [])
-    counts = sample.where(for_terms).select("text", "toxic").mapInPandas(_term_counts, "term string, toxic long, clean long")
+        return {}, []
+    counts = sample.select("text", "toxic").mapInPandas(_term_counts, "term string, toxic long, clean long")
     odds = F.log((F.col("toxic") + 0.1) / (n_toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (n_clean + 1.0))
     support = max(3, round(0.004 * n_toxic))
     best = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
@@ -183,11 +178,24 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAIN
         shorter = max((terms.get(row["term"][:k], 0.0) for k in range(2, len(row["term"]))), default=0.0)
         if row["weight"] > shorter:
             terms[row["term"]] = row["weight"]
-
     automaton = Lexicon(terms, []).automaton()
-    phrases = _excusing_phrases(
-        [t for t in (folded(r["text"]) for r in sample.where(for_terms & (F.col("toxic") != 1)).toLocalIterator())
-         if term_total(t, automaton)], terms)
+    clean = (folded(r["text"]) for r in sample.where("toxic != 1").toLocalIterator())
+    return terms, _excusing_phrases([t for t in clean if term_total(t, automaton)], terms)
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Lexicon:
+    """A lexicon from documents (doc_id, text) with labels (doc_id, toxic).
+
+    At most `max_documents` labelled rows are used; rows without a label or id
+    are ignored. Without a toxic document among them the lexicon is empty and
+    every score is low.
+    """
+    order = F.xxhash64(F.lit("toxicity"), "doc_id")
+    chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    chosen = chosen.withColumn("place", order).orderBy("place", "doc_id").limit(max_documents)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+    for_terms = F.pmod(F.col("place"), F.lit(2)) == 0
+    terms, phrases = _learned_terms(sample.where(for_terms))
     automaton = Lexicon(terms, phrases).automaton()
 
     def inputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,6 +204,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAIN
             yield pd.DataFrame({"a": [r[0] for r in rows], "b": [r[1] for r in rows], "toxic": batch["toxic"]})
 
     held = sample.where(~for_terms).select("text", "toxic").mapInPandas(inputs, "a double, b double, toxic int").toPandas()
+    terms, phrases = _learned_terms(sample)
     if held["toxic"].nunique() < 2:
         return Lexicon(terms, phrases)
     return Lexicon(terms, phrases, _fitted_scale(held[["a", "b"]].to_numpy(), (held["toxic"] == 1).to_numpy(float)))
