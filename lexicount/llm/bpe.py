@@ -40,6 +40,9 @@ _LATIN_PATTERN = re.compile(
 _NOT_LATIN = re.compile("[^\u0000-\u024f]")
 # The cache starts anew before a batch once it exceeds one of these.
 CACHED_TOKENS, CACHED_BYTES = 500_000, 32_000_000
+# Texts encoded together, in characters: the more, the faster; each takes about
+# 40 bytes of memory.
+PART_CHARS = 5_000_000
 # Pre-tokens of more bytes are merged one by one.
 SHORT_BYTES = 64
 
@@ -311,6 +314,13 @@ def read_ranks(folder: str, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
         return file.read()
 
 
+def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Consecutive rows whose texts have about PART_CHARS characters."""
+    ends = batch["text"].str.len().fillna(0).cumsum() // PART_CHARS
+    for _, part in batch.groupby(ends.to_numpy(), sort=False):
+        yield part
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and
     decoded (the text's bytes, decoded from these ids) of every row.
@@ -321,7 +331,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = Tokenizer(rank_file)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             ids = tokenizer.encode_all([text or "" for text in batch["text"]])
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
