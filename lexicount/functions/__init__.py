@@ -3,7 +3,6 @@
 from lexicount.functions.text import (
     INTEGER_TOKEN,
     LINE_BREAK,
-    RANK_LINE,
     TOKEN_PATTERN,
     decode_base_name,
     file_label,
@@ -21,7 +20,6 @@ from lexicount.functions.text import (
 __all__ = [
     "INTEGER_TOKEN",
     "LINE_BREAK",
-    "RANK_LINE",
     "TOKEN_PATTERN",
     "decode_base_name",
     "file_label",

@@ -24,8 +24,8 @@ LINE_BREAK = r"\r\n|\r|\n"
 # of the input (rlike searches, so the anchors make it a full match).
 INTEGER_TOKEN = r"\A[-+]?[0-9]*\z"
 
-# A ranking report line: '<rank>: <word>, <count>'.
-RANK_LINE = r"^(\d+): (\S+), (\d+)$"
+# Pattern lists up to this length become nested expressions.
+NESTED_PATTERNS = 50
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -34,6 +34,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+
 def lowercase(c: Column | str) -> Column:
     """Lowercase a whole line (Unicode case mapping, independent of locale)."""
     return F.lower(_col(c))
@@ -43,9 +44,14 @@ def scrub(c: Column | str, patterns: Iterable[str]) -> Column:
     """Replace every match of each regex, applied in order, with one space.
 
     Patterns are Java regular expressions, not literals; each one sees the
-    output of the one before it. Each pattern is a literal in the plan, so it
-    is compiled once per task, not once per row.
+    output of the one before it. In a short list each pattern is a literal in
+    the plan, compiled once per task. A longer list is one array literal that
+    the line runs through, since nesting an expression per pattern would
+    exhaust the planner's stack.
     """
+    patterns = list(patterns)
+    if len(patterns) > NESTED_PATTERNS:
+        return F.aggregate(F.lit(patterns), _col(c), lambda text, p: F.regexp_replace(text, p, F.lit(" ")))
     return reduce(lambda acc, p: F.regexp_replace(acc, F.lit(p), F.lit(" ")), patterns, _col(c))
 
 
@@ -63,10 +69,11 @@ def decode_base_name(uri: Column | str) -> Column:
     """Base name of a URI: the text after the last '/', percent-decoded as UTF-8.
 
     A literal '+' stays a plus (url_decode would read it as a space, so it is
-    escaped first). A name with a malformed escape is kept as listed.
+    escaped first). A '%' that begins no escape stays as it is.
     """
     raw = F.substring_index(_col(uri), "/", -1)
-    decoded = F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    strays = F.regexp_replace(raw, "%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.try_url_decode(F.replace(strays, F.lit("+"), F.lit("%2B")))
     return F.coalesce(decoded, raw)
 
 

@@ -233,10 +233,10 @@ def most_similar_file(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_file_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-copy groups: components of links with cosine >= 0.8."""
-    from lexicount.operators.similarity import connected_components, doc_norms, similarity_links
+    from lexicount.operators.similarity import doc_norms, document_groups, similarity_links
 
     store = _store(spark, base)
     vectors = _profile_vectors(store)
     links = similarity_links(vectors, 0.8)
-    groups = connected_components(doc_norms(vectors), links)
+    groups = document_groups(doc_norms(vectors), links)
     return groups.select(F.col("doc").alias("file_name"), "group_id", "group_size")

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.operators.counts import count_total, count_words
+from lexicount.operators.counts import count_words, token_total
 from lexicount.operators.ranking import sort_counts, top_k
-from lexicount.operators.tokens import Cleaning
+from lexicount.operators.tokens import Cleaning, clean_tokens
 from lexicount.plans import reports
 from lexicount.plans.corpus import CorpusStore, normalised_lang, with_file_attributes
 from lexicount.runtime import broadcast_if_small, checkpoint_root, scratch_path
@@ -78,7 +78,7 @@ def word_counts_by_file(spark: SparkSession, base: str) -> DataFrame:
 def kept_token_total(spark: SparkSession, base: str) -> DataFrame:
     """input_words: tokens kept by the corpus report's rules."""
     store = _store(spark, base)
-    return count_total(reports.corpus_counts(store.lines(), store.corpus_cleaning()))
+    return token_total(clean_tokens(store.lines(), store.corpus_cleaning()))
 
 
 def sort_by_count_desc(spark: SparkSession, base: str) -> DataFrame:

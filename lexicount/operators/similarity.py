@@ -24,7 +24,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.operators.components import connected_components
 from lexicount.operators.stats import scalar
+from lexicount.runtime import staged
 
 # The block-product functions run in Python workers; pickling this module's
 # functions by value means executors need no copy of the package installed.
@@ -142,26 +144,11 @@ def similarity_links(vectors: DataFrame, threshold: float, doc: str = "file_name
     return _block_pairs(vectors, norms, doc, n_blocks).groupBy("bi", "bj").applyInPandas(links, PAIR_SCHEMA)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "doc") -> DataFrame:
-    """node, group_id (the smallest node of its component), group_size.
-
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes. Each round's
-    labels are checkpointed to the shared checkpoint folder.
-    """
-    labels = nodes.select(F.col(node).alias("v")).distinct().withColumn("label", F.col("v"))
-    both = edges.select(F.col("doc").alias("a"), F.col("cand").alias("b")).unionByName(
-        edges.select(F.col("cand").alias("a"), F.col("doc").alias("b"))
-    ).checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
-    while True:
-        offered = both.join(labels.withColumnRenamed("v", "b"), "b").select(F.col("a").alias("v"), "label")
-        new = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias(node), F.col("label").alias("group_id"), "group_size"
-    )
+def document_groups(nodes: DataFrame, links: DataFrame, node: str = "doc") -> DataFrame:
+    """node, group_id (the smallest node of its component), group_size. A node
+    without links is a group of its own."""
+    roots = connected_components(links.select(F.col("doc").alias("a"), F.col("cand").alias("b")))
+    labels = nodes.select(F.col(node).alias("v")).distinct().join(roots, F.col("v") == F.col("node"), "left")
+    labels = staged(labels.select("v", F.coalesce("root", "v").alias("group_id")), "document-groups")
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select(F.col("v").alias(node), "group_id", "group_size")

@@ -7,15 +7,14 @@ they are the one thing collected to the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import regex_compiles
 from lexicount.runtime import BROADCAST_MAX_ROWS, broadcast_if_small
 
-# A pattern list longer than this is not a scrub list but data.
-MAX_PATTERNS = 10_000
-
 
 class MissingListError(LookupError):
     """A named stop-word list or pattern set does not exist."""
@@ -95,13 +94,10 @@ def scrub_set(scrub_patterns: DataFrame, set_name: str) -> list[str]:
     rows = (
         scrub_patterns.where(F.col("set_name") == set_name)
         .select("line_no", "pattern", regex_compiles("pattern").alias("valid"))
-        .limit(MAX_PATTERNS + 1)
         .collect()
     )
     if not rows:
         raise MissingListError(f"pattern set {set_name!r} does not exist")
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"pattern set {set_name!r} has more than {MAX_PATTERNS} lines")
     ordered: list[str] = []
     bad: list[str] = []
     for r in sorted(rows, key=lambda r: r.line_no):
@@ -126,7 +122,7 @@ def read_patterns(spark: SparkSession, path: str) -> list[str]:
         raise MissingListError(f"cannot read pattern list {path}") from exc
     rows = []
     for (blob,) in text:
-        rows.extend(blob.splitlines())
+        rows.extend(re.split("\r\n|\r|\n", blob))
     out: list[str] = []
     for p in rows:
         if p and p not in out:

@@ -1,5 +1,4 @@
-"""Shared fixtures: one local Spark session, the test table folders and a
-DuckDB connection with the tables registered as views.
+"""Shared fixtures: one local Spark session and the test table folders.
 
 TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1 (and
 optionally odd, a small copy of the tables with nulls and repeats).
@@ -7,20 +6,13 @@ optionally odd, a small copy of the tables with nulls and repeats).
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -47,19 +39,6 @@ def sf_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-def store_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(base, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture
 def tmp_out(tmp_path):
     """A fresh folder for files a test writes."""

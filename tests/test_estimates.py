@@ -11,7 +11,7 @@ import collections
 import pytest
 import regex
 
-from conftest import duck, store_dir
+from tables import duck, store_dir
 from lexicount.jobs import analytics, models, reports, store
 from lexicount.jobs import reference_sql as sql
 

@@ -4,7 +4,7 @@ equal a direct count of the current corpus."""
 from __future__ import annotations
 
 from compare import assert_same_rows
-from conftest import duck, store_dir
+from tables import duck, store_dir
 from lexicount.jobs import reference_sql as sql
 from lexicount.operators import incremental
 from lexicount.plans.corpus import CorpusStore

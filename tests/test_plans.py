@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import store_dir
+from tables import store_dir
 from lexicount.operators.counts import merge_counts
 from lexicount.plans import reports
 from lexicount.plans.corpus import CorpusStore
