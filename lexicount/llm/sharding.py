@@ -72,10 +72,12 @@ def longest_walk(spark: SparkSession, n: int, seed: int) -> int:
     walk, so following those, until all have left the surplus, gives the
     exact bound.
     """
+    if n == 0:
+        return 1
     steps, outside = 1, spark.range(n, _cells(n)).select(F.col("id").alias("p"))
     while outside.limit(1).count():
         steps += 1
-        outside = _permute_once(outside, "p", n, seed).where(F.col("p") >= n)
+        outside = staged(_permute_once(outside, "p", n, seed).where(F.col("p") >= n), "surplus")
     return steps
 
 
