@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexicount.operators.counts import count_words
-from lexicount.operators.ranking import rank_order
+from lexicount.operators.counts import count_words, merge_counts
+from lexicount.operators.ranking import rank_order, top_k
 from lexicount.operators.tokens import Cleaning, clean_tokens
 from lexicount.sources.lines import split_physical
 from lexicount.streaming import sinks
 from lexicount.streaming.lines import (
     DEDUP_DELAY,
     LATE_AFTER_S,
+    first_arrivals,
     known_rows,
     lag_seconds,
     late,
@@ -130,42 +131,27 @@ def read_top_words(spark: SparkSession, out: str) -> DataFrame:
 
 # -- windowed top words -----------------------------------------------------
 
-def _window_top(k: int):
-    def rank(batch: DataFrame) -> DataFrame:
-        w = Window.partitionBy("window_start").orderBy(*rank_order())
-        return (
-            batch.withColumn("rank", F.row_number().over(w).cast("bigint"))
-            .where(F.col("rank") <= k)
-            .select("window_start", "rank", "word", "cnt")
-        )
-
-    return rank
-
-
-def windowed_top_words(stream: DataFrame, text_files: DataFrame, cleaning: Cleaning, out: str, checkpoint: str,
-                       k: int = 10, window: str = "1 hour", late_after_s: int = LATE_AFTER_S,
-                       watermark_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
-    """Top k words per tumbling window of writing time, ignoring rows that
+def windowed_word_counts(stream: DataFrame, text_files: DataFrame, cleaning: Cleaning, out: str, checkpoint: str,
+                         window: str = "1 hour", late_after_s: int = LATE_AFTER_S,
+                         available_now: bool = True) -> StreamingQuery:
+    """Word counts per tumbling window of writing time, ignoring rows that
     arrive more than late_after_s after being written.
 
-    Lateness is judged per row. The watermark on written_at trails by far
-    more than the lateness bound plus clock skew, and by more than a load
-    batch's arrival span (a retry batch is replayed after its failed
-    attempt), so no on-time row is dropped by it; a window is emitted once
-    (append mode) when it can no longer change. The watermark is set on the
-    source, before any filter, so every arriving row moves event time."""
-    rows = stream.withWatermark("written_at", watermark_delay)
-    rows = known_rows(rows, text_files).dropDuplicates(["file_id", "line_no"])
-    rows = on_time(rows, late_after_s)
+    Lateness is judged per row and nothing else drops one: each trigger writes
+    the counts of its own rows, and readers add them up. A window is final once
+    late_after_s have passed since its end."""
+    rows = on_time(first_arrivals(known_rows(stream, text_files)), late_after_s)
     lines = split_physical(rows.select("file_id", "file_name", "line_no", "line", "written_at"))
-    toks = clean_tokens(lines, cleaning)
-    counts = toks.groupBy(F.window("written_at", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-    flat = counts.select(F.col("w.start").alias("window_start"), "word", "cnt")
-    return _start(flat, checkpoint, "append", sinks.epoch_writer(out, _window_top(k)), available_now)
+    tokens = clean_tokens(lines, cleaning).select(F.window("written_at", window)["start"].alias("window_start"), "word")
+    return _start(tokens, checkpoint, "append",
+                  sinks.epoch_writer(out, lambda batch: count_words(batch, by="window_start")), available_now)
 
 
-def read_windowed(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_epochs(spark, out).select("window_start", "rank", "word", "cnt")
+def read_windowed_top_words(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
+    """window_start, rank, word, cnt: the k most frequent words of each window
+    over all rows so far."""
+    counts = merge_counts(sinks.read_epochs(spark, out), by="window_start")
+    return top_k(counts, k, by="window_start").select("window_start", "rank", "word", "cnt")
 
 
 # -- late-line routing ------------------------------------------------------
