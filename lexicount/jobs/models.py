@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators.classify import held_out_accuracy, naive_bayes, save_model
-from lexicount.operators.tokens import Cleaning
+from lexicount.operators.counts import count_words
+from lexicount.operators.tokens import Cleaning, clean_tokens
 from lexicount.plans import reports
 from lexicount.plans.corpus import CorpusStore
-from lexicount.runtime import broadcast_if_small, checkpoint_root, scratch_path
+from lexicount.runtime import checkpoint_root, scratch_path, staged
 
 N_FOLDS = 5
 COLLECTIONS = ["drama", "verse", "letters", "chronicles", "sermons", "ballads"]
@@ -29,17 +30,14 @@ def _store(spark: SparkSession, base: str) -> CorpusStore:
 def _file_features(store: CorpusStore, cleaning: Cleaning) -> tuple[DataFrame, DataFrame]:
     """(doc_counts keyed by file_id, visible files with at least one token).
 
-    Features are the per-document counts of the merged document (file_name);
-    every visible file of that name gets them.
+    Every file is counted on its own, whatever its name, so that the text of a
+    held-out file is in no other file's training counts.
     """
-    by_name = reports.file_counts(store.lines(), cleaning).checkpoint(eager=True)
-    names = by_name.select("file_name").distinct()
-    files = store.files.where(~F.col("hidden")).join(names, "file_name", "left_semi")
-    files = broadcast_if_small(files.select("file_id", "file_name", "collection", "lang"))
-    counts = by_name.join(files.select("file_id", "file_name"), "file_name").select(
-        F.col("file_id").alias("doc"), "word", "cnt"
-    )
-    return counts, files
+    tokens = clean_tokens(store.lines().select("file_id", "line"), cleaning)
+    counts = staged(count_words(tokens, by="file_id").withColumnRenamed("file_id", "doc"), "file-words")
+    with_tokens = counts.select(F.col("doc").alias("file_id")).distinct()
+    files = store.files.where(~F.col("hidden")).join(with_tokens, "file_id", "left_semi")
+    return counts, files.select("file_id", "collection", "lang")
 
 
 def _classify(spark: SparkSession, counts: DataFrame, docs: DataFrame, classes: list[str], name: str,

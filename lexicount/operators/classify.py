@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.runtime import small_side, staged
+
 log = logging.getLogger(__name__)
 
 ALL = -1  # model id of the model trained on every labelled document
@@ -60,11 +62,13 @@ def naive_bayes(doc_counts: DataFrame, docs: DataFrame, n_folds: int = 5, alpha:
         "model", "class", "word",
         (F.col("n_all") - F.when(F.col("model") == ALL, F.lit(0)).otherwise(
             F.coalesce(F.element_at("per_fold", F.col("model")), F.lit(0)))).alias("cw"),
-    ).where(F.col("cw") > 0).checkpoint(eager=True)
+    ).where(F.col("cw") > 0)
+    model_words = staged(model_words, "class-words")
+    vocabulary = staged(model_words.select("model", "word").distinct(), "model-vocabulary")
 
     # Per model: class totals, vocabulary size and document priors.
     class_tot = model_words.groupBy("model", "class").agg(F.sum("cw").alias("tot"))
-    vocab = model_words.groupBy("model").agg(F.count_distinct("word").alias("n_vocab"))
+    vocab = vocabulary.groupBy("model").agg(F.count(F.lit(1)).alias("n_vocab"))
     lab_docs = labelled.select("fold", F.col("label").alias("class"))
     fold_docs = lab_docs.groupBy("class", "fold").agg(F.count(F.lit(1)).alias("k"))
     priors_all = fold_docs.groupBy("class").agg(F.sum("k").alias("k_all"), F.map_from_entries(
@@ -88,9 +92,9 @@ def naive_bayes(doc_counts: DataFrame, docs: DataFrame, n_folds: int = 5, alpha:
                F.col("fold")).otherwise(F.lit(ALL)).alias("model"),
     )
     rows = doc_counts.join(assign.select("doc", "model"), "doc")
-    in_vocab = rows.join(model_words.select("model", "word").distinct(), ["model", "word"], "left_semi")
+    in_vocab = rows.join(small_side(vocabulary), ["model", "word"], "left_semi")
     n_in_vocab = in_vocab.groupBy("doc", "model").agg(F.sum("cnt").alias("n_tok"))
-    seen = in_vocab.join(model_words, ["model", "word"]).groupBy("doc", "model", "class").agg(
+    seen = in_vocab.join(small_side(model_words), ["model", "word"]).groupBy("doc", "model", "class").agg(
         F.sum(F.col("cnt") * (F.log(F.col("cw") + F.lit(alpha)) - F.log(F.lit(alpha)))).alias("seen")
     )
     scored = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexicount.operators.counts import count_words
 from lexicount.operators.ranking import top_k
-from lexicount.runtime import broadcast_if_small
+from lexicount.runtime import broadcast_if_small, small_side, staged
 
 
 def scalar(df: DataFrame, default=0):
@@ -45,10 +45,13 @@ def words_in_all_docs(doc_counts: DataFrame, doc: str = "file_name") -> DataFram
 
 def tf_idf(doc_counts: DataFrame, k: int = 10, doc: str = "file_name") -> DataFrame:
     """Per document the k words of highest tf * ln(N / df):
-    file_name, rank, word, tf, df, score."""
+    file_name, rank, word, tf, df, score.
+
+    Document frequencies are staged: a small table is broadcast, and in a
+    shuffled join Spark can then split a word that most documents hold."""
     n_docs = scalar(doc_counts.agg(F.count_distinct(doc)))
-    dfs = doc_counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = doc_counts.join(dfs, "word").select(
+    dfs = staged(doc_counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word-documents")
+    scored = doc_counts.join(small_side(dfs), "word").select(
         doc,
         "word",
         F.col("cnt").alias("tf"),
