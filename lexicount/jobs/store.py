@@ -60,7 +60,8 @@ def ingest_corpus_lines(spark: SparkSession, base: str) -> DataFrame:
 
     def write(staging: str) -> None:
         write_by_file(store.lines(), f"{staging}/lines")
-        q = lines.ingest_quarantine(store.table("text_lines"), store.table("text_files"), store.table("load_batches"))
+        q = lines.ingest_quarantine(
+            store.table("text_lines"), store.table("text_files"), store.table("load_batches"), store.superseded)
         q.write.mode("errorifexists").parquet(f"{staging}/quarantine")
 
     publish(spark, out, write)
@@ -157,20 +158,22 @@ def merge_partial_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_archived_counts(spark: SparkSession, base: str) -> DataFrame:
     """Fresh per-label counts replace their labels in the archive; other
-    labels keep their latest archived state. Written as a new snapshot."""
-    from lexicount.operators.archive import upsert_counts
+    labels keep their latest archived state. Written as a new snapshot, which
+    the next upsert can read."""
+    from lexicount.operators.archive import as_next_snapshot, upsert_counts
 
     store = _store(spark, base)
     fresh = reports.file_counts(store.lines(), store.file_cleaning())
-    result = upsert_counts(store.table("archived_counts"), fresh)
+    archived = store.table("archived_counts")
+    result = as_next_snapshot(archived, upsert_counts(archived, fresh))
     out = scratch_path(spark, "archive_snapshot")
     publish(spark, out, lambda staging: result.write.mode("errorifexists").parquet(staging))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("file_label", "word", "cnt", "source")
 
 
 def incremental_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Corpus counts kept up to date batch by batch in a state folder. The
-    job is run twice, the first run stopping halfway, to show that resuming
+    job is run twice, the first run stopping after a few batches, to show that resuming
     from the state neither loses nor repeats a batch."""
     from lexicount.operators.incremental import update_counts
 
@@ -178,5 +181,5 @@ def incremental_word_counts(spark: SparkSession, base: str) -> DataFrame:
     state = scratch_path(spark, "incremental_counts")
     args = (store.table("text_lines"), store.table("text_files"), store.table("load_batches"),
             store.corpus_cleaning())
-    update_counts(spark, state, *args, batches_per_step=4, max_steps=3)
-    return update_counts(spark, state, *args, batches_per_step=4)
+    update_counts(spark, state, *args, max_steps=3)
+    return update_counts(spark, state, *args)

@@ -32,3 +32,15 @@ def upsert_counts(archived: DataFrame, fresh_file_counts: DataFrame, doc: str =
     fresh_labels = fresh.select("file_label").distinct()
     kept = latest_archived_state(archived).join(fresh_labels, "file_label", "left_anti")
     return fresh.withColumn("source", F.lit("fresh")).unionByName(kept.withColumn("source", F.lit("archive")))
+
+
+def as_next_snapshot(archived: DataFrame, counts: DataFrame) -> DataFrame:
+    """`counts` with the snapshot_id and saved_at of the snapshot after the
+    archive's newest. Both follow from the archive, so a rerun writes the same
+    rows."""
+    last = archived.agg(
+        F.coalesce(F.max("snapshot_id"), F.lit(0)).alias("id"),
+        F.coalesce(F.unix_micros(F.max("saved_at")), F.lit(0)).alias("micros"),
+    ).first()
+    return counts.withColumn("snapshot_id", F.lit(last["id"] + 1).cast("bigint")).withColumn(
+        "saved_at", F.timestamp_micros(F.lit(last["micros"])))

@@ -1,8 +1,9 @@
 """A corpus store: the tables of a term-frequency store and the derived
 DataFrames every report starts from (corpus lines, cleaned tokens).
 
-Everything is lazy: building a report composes one logical plan over the
-Parquet scans, and Catalyst prunes columns and pushes filters to them.
+Building a report composes one logical plan over the Parquet scans, and
+Catalyst prunes columns and pushes filters to them. Only the places of replaced
+line copies are computed first, once per store.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexicount.operators.tokens import Cleaning, clean_tokens
 from lexicount.sources.files import file_catalog
-from lexicount.sources.lines import corpus_lines
+from lexicount.sources.lines import corpus_lines, superseded_rows
 from lexicount.sources.lists import scrub_set, stop_words
 from lexicount.sources.tables import load_table
 
@@ -40,11 +41,16 @@ class CorpusStore:
         """The decoded file catalog (see sources.files.file_catalog)."""
         return file_catalog(self.table("text_files"))
 
+    @cached_property
+    def superseded(self) -> DataFrame:
+        """Places of line rows that a later copy replaces."""
+        return superseded_rows(self.table("text_lines"), self.table("text_files"), self.table("load_batches"))
+
     def lines(self, with_times: bool = False) -> DataFrame:
         """Corpus lines: file_id, file_name, line_no, piece, line [, batch_id,
         written_at, arrived_at]."""
         return corpus_lines(
-            self.table("text_lines"), self.table("text_files"), self.table("load_batches"), with_times
+            self.table("text_lines"), self.table("text_files"), self.table("load_batches"), self.superseded, with_times
         )
 
     def stop_words(self, list_name: str) -> DataFrame:

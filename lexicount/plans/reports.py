@@ -8,7 +8,6 @@ tie-break, so one word can appear twice under a label).
 
 from __future__ import annotations
 
-import logging
 import uuid
 from dataclasses import dataclass
 
@@ -22,8 +21,6 @@ from lexicount.operators.tokens import Cleaning, clean_tokens, keep_word
 from lexicount.runtime import path_exists, rename_path
 from lexicount.sources.sinks import parse_ranking, read_ranking, write_ranking
 
-log = logging.getLogger(__name__)
-
 
 def corpus_counts(lines: DataFrame, cleaning: Cleaning, col: str = "line") -> DataFrame:
     """word, cnt over all kept tokens of `lines`."""
@@ -74,10 +71,9 @@ def corpus_report(lines: DataFrame, cleaning: Cleaning, k: int = 100) -> CorpusR
 
 def write_corpus_report(report: CorpusReport, path: str) -> DataFrame:
     """Write the corpus ranking as one text file and return it as read back
-    (rank, word, cnt). Logs the kept-token total."""
+    (rank, word, cnt). The kept-token total goes to <path>-total, also as text."""
     write_ranking(report.ranking, path)
-    total = report.kept_total.first()["input_words"]
-    log.info("corpus report %s: %d kept tokens", path, total)
+    report.kept_total.select(F.col("input_words").cast("string")).coalesce(1).write.text(f"{path}-total")
     return parse_ranking(read_ranking(report.counts.sparkSession, path)).select("rank", "word", "cnt")
 
 

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import decode_base_name, is_hidden_name, physical_lines
-from lexicount.runtime import broadcast_if_small
+from lexicount.runtime import broadcast_if_small, estimated_bytes, small_side, staged
 from lexicount.sources.files import file_catalog, visible_files
 
+# What Spark reads of a file in one task, by default.
+SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def committed_batches(load_batches: DataFrame) -> DataFrame:
     """batch_id of every batch whose status is 'committed' in any letter case."""
@@ -34,48 +37,83 @@ def split_physical(rows: DataFrame, line_col: str = "line") -> DataFrame:
     ).withColumn("piece", (F.col("piece") + 1).cast("bigint"))
 
 
-def kept_rows(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFrame) -> DataFrame:
+def _located(text_lines: DataFrame) -> DataFrame:
+    """Stored rows with their place in the table's files, which tells even
+    exact repeats apart."""
+    return text_lines.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+
+
+def superseded_rows(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFrame) -> DataFrame:
+    """Places (_file, _row) of the committed rows of visible files that
+    another copy of the same (file_id, line_no) replaces.
+
+    Only keys and times are read and shuffled, never the text, and only keys
+    stored several times are sorted. The places are staged, since every reader
+    of the corpus joins them. text_lines must be read from Parquet files.
+    """
+    files = broadcast_if_small(visible_files(text_files).select("file_id"))
+    batches = broadcast_if_small(committed_batches(load_batches))
+    rows = (
+        _located(text_lines).drop("line", "written_at")
+        .join(batches, "batch_id", "left_semi")
+        .join(files, "file_id", "left_semi")
+    )
+    repeated = rows.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    latest = Window.partitionBy("file_id", "line_no").orderBy(
+        F.col("arrived_at").desc(), F.col("batch_id").desc(), "_file", "_row"
+    )
+    copies = rows.join(repeated, ["file_id", "line_no"]).withColumn("_copy", F.row_number().over(latest))
+    return staged(copies.where("_copy > 1").select("_file", "_row"), "superseded-rows")
+
+
+def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Deal the rows of a table with fewer scan splits than cores over all
+    cores; rows of larger tables stay where they are read."""
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    few = size is not None and size < cores * SPLIT_BYTES
+    return rows.repartition(cores, "file_id", "line_no") if few else rows
+
+
+def kept_rows(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFrame,
+              superseded: DataFrame) -> DataFrame:
     """Stored rows that form the corpus, one per (file_id, line_no).
 
     Columns: file_id, file_name, line_no, line, batch_id, written_at,
-    arrived_at. The rows are hash-partitioned on the key once and the copy is
-    picked by a per-key row_number = 1 after the shuffle, so the sort runs in
-    every shuffle partition in parallel whatever the input's split count (a
-    map-side pre-sort would run in one task per input split).
+    arrived_at. `superseded` comes from superseded_rows. While it is small
+    enough to broadcast, no text is shuffled to choose copies.
     """
     files = broadcast_if_small(visible_files(text_files).select("file_id", "file_name"))
     batches = broadcast_if_small(committed_batches(load_batches))
     rows = (
-        text_lines.join(batches, "batch_id", "left_semi")
+        _located(text_lines)
+        .join(batches, "batch_id", "left_semi")
         .join(files, "file_id")
+        .join(small_side(superseded), ["_file", "_row"], "left_anti")
+        .drop("_file", "_row")
     )
-    latest = Window.partitionBy("file_id", "line_no").orderBy(
-        F.col("arrived_at").desc(), F.col("batch_id").desc()
-    )
-    return (
-        rows.repartition("file_id", "line_no")
-        .withColumn("_copy", F.row_number().over(latest))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    return _spread(rows, text_lines)
 
 
 def corpus_lines(
     text_lines: DataFrame,
     text_files: DataFrame,
     load_batches: DataFrame,
+    superseded: DataFrame,
     with_times: bool = False,
 ) -> DataFrame:
     """The corpus: file_id, file_name, line_no, piece, line.
 
     with_times adds the kept row's batch_id, written_at and arrived_at.
     """
-    rows = kept_rows(text_lines, text_files, load_batches)
+    rows = kept_rows(text_lines, text_files, load_batches, superseded)
     extra = ["batch_id", "written_at", "arrived_at"] if with_times else []
     return split_physical(rows.select("file_id", "file_name", "line_no", "line", *extra))
 
 
-def ingest_quarantine(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFrame) -> DataFrame:
+def ingest_quarantine(text_lines: DataFrame, text_files: DataFrame, load_batches: DataFrame,
+                      superseded: DataFrame) -> DataFrame:
     """Stored rows left out of the corpus, with the reason.
 
     Reasons, first match wins: 'unknown file', 'hidden name', 'unknown batch',
@@ -87,7 +125,11 @@ def ingest_quarantine(text_lines: DataFrame, text_files: DataFrame, load_batches
     status = broadcast_if_small(
         load_batches.select("batch_id", F.lower("status").alias("_status"))
     )
-    tagged = text_lines.join(cat, "file_id", "left").join(status, "batch_id", "left")
+    replaced = small_side(superseded.withColumn("_replaced", F.lit(True)))
+    tagged = (
+        _located(text_lines).join(cat, "file_id", "left").join(status, "batch_id", "left")
+        .join(replaced, ["_file", "_row"], "left")
+    )
     reason = (
         F.when(F.col("hidden").isNull(), F.lit("unknown file"))
         .when(F.col("hidden"), F.lit("hidden name"))
@@ -95,20 +137,10 @@ def ingest_quarantine(text_lines: DataFrame, text_files: DataFrame, load_batches
         .when(F.col("_status") == "failed", F.lit("failed"))
         .when(F.col("_status") == "running", F.lit("running"))
         .when(F.col("_status") != "committed", F.lit("not committed"))
-    )
-    tagged = tagged.withColumn("reason", reason)
-    latest = Window.partitionBy("file_id", "line_no").orderBy(
-        F.col("arrived_at").desc(), F.col("batch_id").desc()
-    )
-    in_corpus = tagged.where(F.col("reason").isNull())
-    superseded = (
-        in_corpus.withColumn("_copy", F.row_number().over(latest))
-        .where(F.col("_copy") > 1)
-        .drop("_copy")
-        .withColumn("reason", F.lit("superseded copy"))
+        .when(F.col("_replaced"), F.lit("superseded copy"))
     )
     cols = ["file_id", "line_no", "batch_id", "line", "written_at", "arrived_at", "reason"]
-    return tagged.where(F.col("reason").isNotNull()).select(cols).unionByName(superseded.select(cols))
+    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(cols)
 
 
 def scanned_lines(text_lines: DataFrame, text_files: DataFrame) -> DataFrame:

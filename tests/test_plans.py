@@ -11,6 +11,7 @@ from tables import store_dir
 from lexicount.operators.counts import merge_counts
 from lexicount.plans import reports
 from lexicount.plans.corpus import CorpusStore
+from lexicount.sources import lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -27,17 +28,26 @@ def corpus(spark):
 def text_scan_columns(plan: str) -> set[str]:
     scans = [s for s in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "line_no" in s and "line#" in s]
     assert len(scans) == 1
-    return {c.split("#")[0] for c in scans[0].split(",")}
+    columns = {c.split("#")[0] for c in scans[0].split(",")}
+    return {c for c in columns if c not in ("file_path", "_tmp_metadata_row_index")}
 
 
 def test_corpus_report_plan(corpus):
     plan = plan_of(reports.corpus_top_words(corpus.lines(), corpus.corpus_cleaning()))
     assert "TakeOrderedAndProject(limit=100" in plan
     assert "partial_count(1)" in plan
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "row_number() windowspecdefinition(file_id" not in plan  # no text is sorted to choose copies
     assert "LeftAnti" in plan
     assert not any(n in plan for n in PYTHON_NODES)
-    assert text_scan_columns(plan) == {"file_id", "line_no", "line", "batch_id", "arrived_at"}
+    assert text_scan_columns(plan) == {"file_id", "line_no", "line", "batch_id"}
+
+
+def test_large_tables_keep_their_text_in_place(corpus, monkeypatch):
+    monkeypatch.setattr(lines, "SPLIT_BYTES", 0)
+    plan = plan_of(corpus.lines())
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
 
 
 def test_file_report_plan_cuts_each_label_before_the_shuffle(corpus):
@@ -55,17 +65,17 @@ def test_corpus_from_file_counts_needs_no_second_scan(corpus):
 
 @pytest.mark.parametrize("parts", [1, 7])
 def test_reports_do_not_depend_on_partitioning(spark, corpus, parts):
-    lines = corpus.lines()
-    base_corpus = sorted(reports.corpus_top_words(lines, corpus.corpus_cleaning()).collect())
-    base_files = sorted(reports.file_top_words(lines, corpus.file_cleaning()).collect())
-    moved = lines.repartition(parts)
+    stored = corpus.lines()
+    base_corpus = sorted(reports.corpus_top_words(stored, corpus.corpus_cleaning()).collect())
+    base_files = sorted(reports.file_top_words(stored, corpus.file_cleaning()).collect())
+    moved = stored.repartition(parts)
     assert sorted(reports.corpus_top_words(moved, corpus.corpus_cleaning()).collect()) == base_corpus
     assert sorted(reports.file_top_words(moved, corpus.file_cleaning()).collect()) == base_files
 
 
 def test_kept_total_equals_sum_of_counts(corpus):
-    lines = corpus.lines()
-    counts = reports.corpus_counts(lines, corpus.corpus_cleaning())
+    stored = corpus.lines()
+    counts = reports.corpus_counts(stored, corpus.corpus_cleaning())
     report = reports.CorpusReport(counts)
-    tokens = reports.clean_tokens(lines, corpus.corpus_cleaning()).count()
+    tokens = reports.clean_tokens(stored, corpus.corpus_cleaning()).count()
     assert report.kept_total.first().input_words == tokens
