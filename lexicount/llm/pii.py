@@ -9,11 +9,14 @@ have not seen, selects the ones to report.
 
 No one has to label spans: the trees learn from the strict ones, rewritten in
 looser forms where they stand, against proposals that no strict span covers.
+Proposals written in one of these looser forms may well be personal data, so
+they count neither as right nor as wrong.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -83,7 +86,7 @@ _LOOSE_DOMAIN = re.compile(rf"[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}})
 _GENERATORS = {
     1: re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", re.I),
     2: re.compile(r"(?<![0-9])[0-9](?:[ ./_-]{0,2}[0-9]){11,18}(?![0-9])"),
-    3: re.compile(r"(?<![0-9+])(?:\+|00)?[ ]?\(?[0-9]{2,4}\)?(?:[ ./-]{0,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9])"),
+    3: re.compile(r"(?<![0-9+])(?:(?:\+|00)[ ]?)?\(?[0-9]{2,4}\)?(?:[ ./-]{0,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9])"),
 }
 _CUES = {
     0: re.compile(r"mail|contact|write", re.I), 1: re.compile(r"\bip\b|host|server|address", re.I),
@@ -128,14 +131,32 @@ def _rewritten(inside: str, kind: int) -> list[str]:
     """Looser ways to write a strict span."""
     if kind == 0:
         name, _, domain = inside.partition("@")
-        return [f"{name} at {domain.replace('.', ' dot ')}", f"{name}(at){domain}", f"{name} [at] {domain.replace('.', '[dot]')}"]
+        spoken = domain.replace(".", " dot ")
+        return [f"{name} at {spoken}", f"{name} (at) {spoken}", f"{name}(at){domain}", f"{name} [at] {domain.replace('.', '[dot]')}"]
     if kind == 1:
         return [inside.replace(".", "[.]"), inside.replace(".", " dot ")]
     digits = _digits(inside)
     if kind == 2:
         return [".".join(digits[i : i + 4] for i in range(0, len(digits), 4))]
-    local = digits[-10:]
-    return [f"({local[:-7]}) {local[-7:-4]}-{local[-4:]}", f"{local[:-7]}-{local[-7:-4]}-{local[-4:]}", f"00{digits[:-7]} {digits[-7:-4]} {digits[-4:]}"]
+    area, *rest = local = [digits[-10:-7], digits[-7:-4], digits[-4:]]
+    # Without its plus and any separator, a number could be anything.
+    bare = [] if inside[1:].isdigit() else [inside[1:]]
+    return [f"({area}) {'-'.join(rest)}", *(s.join(local) for s in "-. "), f"00{digits[:-7]} {' '.join(rest)}", *bare]
+
+
+def _form(inside: str, kind: int) -> int:
+    """A number for the way a span is written, whatever its names and digits:
+    whether the signs of an address are disguised, whether a grouped card
+    number has a right sum, how long the groups of a phone number are."""
+    if kind < 2:
+        form = "disguised" if re.search(r"[@\[(]| dot ", inside, re.I) else "plain"
+        if kind == 1 and any(int(g) > 255 for g in _DIGITS.findall(inside)):
+            form = "too high"
+    elif kind == 2:
+        form = "grouped" if not inside.isdigit() and _luhn(_digits(inside)) else "other"
+    else:
+        form = " ".join(str(len(g)) for g in _DIGITS.findall(inside))
+    return zlib.crc32(f"{kind} {form}".encode())
 
 
 def _overlap(a: Span, b: Span) -> bool:
@@ -143,16 +164,17 @@ def _overlap(a: Span, b: Span) -> bool:
 
 
 def training_rows(text: str) -> list[list[float]]:
-    """Features of the text's proposals, each with its label at the end."""
+    """Features of the text's proposals, each with its form and label at the
+    end."""
     strict, rows = strict_spans(text), []
     for span in proposed_spans(text):
         if not any(_overlap(span, s) for s in strict):
-            rows.append([*span_features(text, span), 0.0])
+            rows.append([*span_features(text, span), _form(text[span[0] : span[2]], span[1]), 0.0])
     for start, kind, end in strict:
         before, after = text[max(0, start - 60) : start], text[end : end + 60]
         for written in _rewritten(text[start:end], kind):
             changed, place = before + written + after, (len(before), kind, len(before) + len(written))
-            rows += [[*span_features(changed, s), 1.0] for s in proposed_spans(changed) if s == place]
+            rows += [[*span_features(changed, s), _form(written, kind), 1.0] for s in proposed_spans(changed) if s == place]
     return rows
 
 
@@ -205,8 +227,10 @@ def learn_selector(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) ->
     table = sample.mapInPandas(rows, "doc_id long, row array<double>").toPandas().sort_values("doc_id", kind="stable")
     if not len(table):
         return SpanSelector()
-    data = np.array(table["row"].tolist())
-    x, y, held = data[:, :-1], data[:, -1], table["doc_id"].to_numpy() % 4 == 0
+    data, ids = np.array(table["row"].tolist()), table["doc_id"].to_numpy()
+    forms, y = data[:, -2], data[:, -1]
+    clear = (y == 1) | ~np.isin(forms, forms[y == 1])
+    x, y, held = data[clear, :-2], y[clear], ids[clear] % 4 == 0
     if not 0 < y[~held].sum() < (~held).sum():
         return SpanSelector()
     trees = BoostedTrees().fit(x[~held], y[~held])
