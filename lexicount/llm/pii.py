@@ -212,8 +212,8 @@ def _threshold(likely: np.ndarray, right: np.ndarray) -> float:
 
 
 def learn_selector(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> SpanSelector:
-    """Fit the trees and thresholds on at most `max_documents` rows of `docs`
-    (doc_id, text). Rows without id or text are ignored; if the sample has no
+    """Fit the trees and thresholds on all proposals in the documents with the
+    first `max_documents` ids of `docs` (doc_id, text). Rows without id or text are ignored; if the sample has no
     strict spans, the selector selects nothing."""
     place = F.xxhash64(F.lit("pii"), "doc_id")
     chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(place, "doc_id").limit(max_documents)
@@ -221,13 +221,14 @@ def learn_selector(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) ->
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(int(d), r) for d, t in zip(batch["doc_id"], batch["text"]) for r in training_rows(t)[:200]]
-            yield pd.DataFrame(found, columns=["doc_id", "row"])
+            found = [(int(d), len(r), np.array(r).tobytes()) for d, t in zip(batch["doc_id"], batch["text"]) if (r := training_rows(t))]
+            yield pd.DataFrame(found, columns=["doc_id", "n", "rows"])
 
-    table = sample.mapInPandas(rows, "doc_id long, row array<double>").toPandas().sort_values("doc_id", kind="stable")
+    table = sample.mapInPandas(rows, "doc_id long, n long, rows binary").toPandas().sort_values("doc_id", kind="stable")
     if not len(table):
         return SpanSelector()
-    data, ids = np.array(table["row"].tolist()), table["doc_id"].to_numpy()
+    data = np.frombuffer(b"".join(table["rows"])).reshape(table["n"].sum(), -1)
+    ids = np.repeat(table["doc_id"].to_numpy(), table["n"])
     forms, y = data[:, -2], data[:, -1]
     clear = (y == 1) | ~np.isin(forms, forms[y == 1])
     x, y, held = data[clear, :-2], y[clear], ids[clear] % 4 == 0

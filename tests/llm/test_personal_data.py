@@ -32,3 +32,10 @@ def test_common_loose_forms_are_found(spark):
     for (text, loose), spans in zip(made, found_spans(spark, [t for t, _ in made])):
         assert set(loose) <= spans
         assert len(spans) == 4, "part numbers are no personal data"
+
+
+def test_long_documents_teach_their_strict_spans(spark):
+    made = texts(60)
+    numbers = " ".join(f"x{2_000_000 + 37 * i}f" for i in range(250))
+    for (_, loose), spans in zip(made, found_spans(spark, [f"{numbers} {t}" for t, _ in made])):
+        assert set(loose) <= spans
