@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm import bpe, line_dedup, mixing, near_dups, quality
-from lexicount.runtime import small_side, staged
+from lexicount.runtime import staged
 from lexicount.sources.tables import load_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -34,10 +34,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest
-    id. Rows without an id stay."""
-    groups = near_dups.near_duplicate_groups(docs)
-    copies = staged(groups.where("not kept and doc_id is not null").select("doc_id").distinct(), "near-copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
+    id."""
+    return near_dups.without_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

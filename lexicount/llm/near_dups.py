@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.llm.frames import row_nonce
 from lexicount.llm.shingles import mix, shingle_sets
 from lexicount.operators.components import connected_components
 from lexicount.runtime import small_side, staged
@@ -81,7 +82,7 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             names.append(set_hash(shingles) if len(shingles) else None)
             bands.append(band_keys(sketch(shingles)) if len(shingles) else None)
         yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "set_id": pd.array(names, dtype="Int64"), "n_shingles": sizes, "bands": bands,
+            "row_key": batch["row_key"], "doc_id": batch["doc_id"], "set_id": pd.array(names, dtype="Int64"), "n_shingles": sizes, "bands": bands,
         })
 
 
@@ -185,20 +186,11 @@ def _links(percent: int):
     return compare
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """One row per row of `docs` (doc_id, text) with its group:
-    doc_id, n_shingles (distinct shingles of five words), component_id (the
-    smallest doc_id of its group) and kept (whether the row has that doc_id).
-
-    Two documents are linked when 100 * intersection >= percent * union of
-    their shingle sets, and groups follow links. Null texts and texts without
-    words are alone in their groups. Rows that repeat a doc_id are compared
-    like any others; a null doc_id never names a group unless all its members
-    have none, and such a row is kept only if it is alone. Other columns are
-    ignored.
-    """
-    sketched = docs.select("doc_id", "text").mapInPandas(
-        _sketched, "doc_id long, set_id long, n_shingles long, bands array<long>"
+def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """row_key (row_nonce() of the input), doc_id, n_shingles, group_id and
+    component_id of every row. Rows without words have no group_id."""
+    sketched = docs.select(row_nonce(docs).alias("row_key"), "doc_id", "text").mapInPandas(
+        _sketched, "row_key long, doc_id long, set_id long, n_shingles long, bands array<long>"
     )
     rows = staged(sketched, "sketches")
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
@@ -221,10 +213,39 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = roots.join(first_ids, roots["node"] == first_ids["set_id"])
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = first_ids.join(
-        roots.join(smallest, "root").select(F.col("node").alias("set_id"), "component_id"), "set_id", "left"
-    ).select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
-    named_rows = rows.select("doc_id", "set_id", "n_shingles").join(small_side(staged(grouped, "groups")), "set_id", "left")
+        roots.join(smallest, "root").select(F.col("node").alias("set_id"), "root", "component_id"), "set_id", "left"
+    ).select("set_id", F.coalesce("root", "set_id").alias("group_id"), F.coalesce("component_id", "first_id").alias("component_id"))
+    named_rows = rows.select("row_key", "doc_id", "set_id", "n_shingles").join(small_side(staged(grouped, "groups")), "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return named_rows.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    return named_rows.select("row_key", "doc_id", "n_shingles", "group_id", component.alias("component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """One row per row of `docs` (doc_id, text) with its group:
+    doc_id, n_shingles (distinct shingles of five words), component_id (the
+    smallest doc_id of its group) and kept (whether the row has that doc_id).
+
+    Two documents are linked when 100 * intersection >= percent * union of
+    their shingle sets, and groups follow links. Null texts and texts without
+    words are alone in their groups. Rows that repeat a doc_id are compared
+    like any others; a null doc_id never names a group unless all its members
+    have none, and such a row is kept only if it is alone. Other columns are
+    ignored.
+    """
+    return _grouped_rows(docs, percent).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def without_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """`docs` with one row of each group of near copies: that with the smallest
+    doc_id, or any one of several such rows. Rows without an id stay only if
+    their group has no ids, and then one of them. Texts without words stay.
+    """
+    grouped = _grouped_rows(docs, percent).where("group_id is not null").select("row_key", "doc_id", "group_id")
+    grouped = staged(grouped, "grouped-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    chosen = staged(grouped.groupBy("group_id").agg(first).select("first.row_key"), "chosen-rows")
+    copies = staged(grouped.join(small_side(chosen), "row_key", "left_anti").select("row_key"), "near-copies")
+    keyed = docs.select(row_nonce(docs).alias("row_key"), F.struct("*").alias("row"))
+    return keyed.join(small_side(copies), "row_key", "left_anti").select("row.*")
