@@ -121,31 +121,38 @@ def _candidate_terms(text: str) -> set[str]:
     return terms
 
 
-def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        toxic, clean = Counter(), Counter()
-        for text, label in zip(batch["text"], batch["toxic"]):
-            (toxic if label == 1 else clean).update(_candidate_terms(folded(text)))
-        terms = list(toxic | clean)
-        for at in range(0, len(terms), TERM_ROWS):
-            part = terms[at : at + TERM_ROWS]
-            yield pd.DataFrame({
-                "term": pd.Series(part, dtype=object), "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
-
-
-def _excusing_phrases(texts: list[str], terms: dict[str, float]) -> list[str]:
-    """Word pairs around a term that occur in several clean documents."""
-    counts, automaton = Counter(), Lexicon(terms, []).automaton()
-    for text in texts:
-        pairs = set()
-        for end, (length, _) in automaton.iter(text) if len(automaton) else ():
-            start = end - length + 1
-            stop = text.index(" ", start + 1)
-            word = text[start + 1 : stop]
-            pairs.add(f"{text[:start].rpartition(' ')[2]} {word}")
-            pairs.add(f"{word} {text[stop + 1 :].partition(' ')[0]}")
-        counts.update(p for p in pairs if " " in p.strip())
-    return sorted(p.strip() for p, n in counts.items() if n >= 3)
+def _term_pairs(text: str, automaton: ahocorasick.Automaton) -> set[str]:
+    """Word pairs around the terms of a folded text."""
+    pairs = set()
+    for end, (length, _) in automaton.iter(text) if len(automaton) else ():
+        start = end - length + 1
+        stop = text.index(" ", start + 1)
+        word = text[start + 1 : stop]
+        pairs.add(f"{text[:start].rpartition(' ')[2]} {word}".strip())
+        pairs.add(f"{word} {text[stop + 1 :].partition(' ')[0]}".strip())
+    return {p for p in pairs if " " in p}
+
+
+def _document_counts(sample: DataFrame, terms: dict[str, float] | None = None) -> DataFrame:
+    """How many toxic and clean documents hold each candidate term or, with
+    `terms`, each word pair around one of them."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = None if terms is None else Lexicon(terms, []).automaton()
+        for batch in batches:
+            toxic, clean = Counter(), Counter()
+            for text, label in zip(batch["text"], batch["toxic"]):
+                plain = folded(text)
+                found = _candidate_terms(plain) if automaton is None else _term_pairs(plain, automaton)
+                (toxic if label == 1 else clean).update(found)
+            keys = list(toxic | clean)
+            for at in range(0, len(keys), TERM_ROWS):
+                part = keys[at : at + TERM_ROWS]
+                yield pd.DataFrame({
+                    "term": pd.Series(part, dtype=object), "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
+
+    counts = sample.select("text", "toxic").mapInPandas(count, "term string, toxic long, clean long")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _fitted_scale(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
@@ -167,10 +174,9 @@ def _learned_terms(sample: DataFrame) -> tuple[dict[str, float], list[str]]:
         F.count(F.when(F.col("toxic") == 1, 1)), F.count(F.when(F.col("toxic") != 1, 1))).first()
     if not n_toxic:
         return {}, []
-    counts = sample.select("text", "toxic").mapInPandas(_term_counts, "term string, toxic long, clean long")
     odds = F.log((F.col("toxic") + 0.1) / (n_toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (n_clean + 1.0))
     support = max(3, round(0.004 * n_toxic))
-    best = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
+    best = _document_counts(sample).where(
         (F.col("toxic") >= support) & (F.col("toxic") >= 4 * F.col("clean"))
     ).withColumn("weight", odds).where("weight > 2").orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS)
     terms: dict[str, float] = {}
@@ -178,9 +184,11 @@ def _learned_terms(sample: DataFrame) -> tuple[dict[str, float], list[str]]:
         shorter = max((terms.get(row["term"][:k], 0.0) for k in range(2, len(row["term"]))), default=0.0)
         if row["weight"] > shorter:
             terms[row["term"]] = row["weight"]
-    automaton = Lexicon(terms, []).automaton()
-    clean = (folded(r["text"]) for r in sample.where("toxic != 1").toLocalIterator())
-    return terms, _excusing_phrases([t for t in clean if term_total(t, automaton)], terms)
+    # A pair excuses its term if it is clearly more frequent in clean documents
+    # than in toxic ones, by number and by share.
+    clearly = 4 * max(1.0, n_clean / n_toxic)
+    excusing = _document_counts(sample, terms).where((F.col("clean") >= 3) & (F.col("clean") >= clearly * F.col("toxic")))
+    return terms, sorted(r["term"] for r in excusing.select("term").collect())
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Lexicon:
