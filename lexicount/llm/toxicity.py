@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 # their id. Terms learned from half of them set the scale of the scores on the
 # other half; the final terms come from all.
 TRAINING_DOCUMENTS = 10_000
-LEXICON_TERMS = 5_000
 # Term counts leave a task in tables of this many rows.
 TERM_ROWS = 100_000
 SHORTEST_TERM, LONGEST_STEM = 3, 8
@@ -178,7 +177,7 @@ def _learned_terms(sample: DataFrame) -> tuple[dict[str, float], list[str]]:
     support = max(3, round(0.004 * n_toxic))
     best = _document_counts(sample).where(
         (F.col("toxic") >= support) & (F.col("toxic") >= 4 * F.col("clean"))
-    ).withColumn("weight", odds).where("weight > 2").orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS)
+    ).withColumn("weight", odds).where("weight > 2")
     terms: dict[str, float] = {}
     for row in sorted(best.collect(), key=lambda r: (len(r["term"]), r["term"])):
         shorter = max((terms.get(row["term"][:k], 0.0) for k in range(2, len(row["term"]))), default=0.0)

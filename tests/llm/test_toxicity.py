@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from lexicount.llm import toxicity
 
 
@@ -17,3 +19,11 @@ def test_only_mostly_clean_pairs_excuse(spark):
     lexicon = learned(spark, insults + clean + [(f"a fine day{i}", 0) for i in range(200)])
     assert "you grobnik" not in lexicon.phrases
     assert {"harmless grobnik", "grobnik valley"} <= set(lexicon.phrases)
+
+
+def test_rare_insults_stay_beside_a_rich_vocabulary(spark):
+    rng = random.Random(3)
+    words = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxy", k=9)) for _ in range(1500))
+    texts = [(f"{words} {'zzgrob' if i < 4 else ''}", 1) for i in range(12)]
+    lexicon = learned(spark, texts + [(f"a fine day{i}", 0) for i in range(200)])
+    assert toxicity.term_total(" zzgrob ", lexicon.automaton()) > 0
