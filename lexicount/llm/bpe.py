@@ -12,6 +12,7 @@ linear in their length.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from array import array
@@ -39,10 +40,10 @@ _LATIN_PATTERN = re.compile(
 )
 _NOT_LATIN = re.compile("[^\u0000-\u024f]")
 # The cache starts anew before a batch once it exceeds one of these.
-CACHED_TOKENS, CACHED_BYTES = 500_000, 32_000_000
+CACHED_TOKENS, CACHED_BYTES = 300_000, 16_000_000
 # Texts encoded together, in characters: the more, the faster; each takes about
 # 40 bytes of memory.
-PART_CHARS = 5_000_000
+PART_CHARS = 1_000_000
 # Pre-tokens of more bytes are merged one by one.
 SHORT_BYTES = 64
 
@@ -323,10 +324,13 @@ def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and
-    decoded (the text's bytes, decoded from these ids) of every row.
+    decoded_sha256 (of the bytes decoded from these ids, lowercase hex) of
+    every row.
 
     A null text is encoded like an empty one: no tokens. Texts are split,
-    encoded and decoded whole, whatever their length.
+    encoded and decoded whole, whatever their length. The digest shows that
+    nothing was lost without a second copy of the text; Tokenizer.decode()
+    gives the text itself.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -337,7 +341,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 "doc_id": batch["doc_id"],
                 "n_tokens": [len(i) // 4 for i in ids],
                 "ids": ids,
-                "decoded": [tokenizer.decode(i) for i in ids],
+                "decoded_sha256": [hashlib.sha256(tokenizer.decode(i)).hexdigest() for i in ids],
             })
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids binary, decoded binary")
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids binary, decoded_sha256 string")

@@ -6,16 +6,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.runtime import staged
 
-def row_nonce(docs: DataFrame) -> Column:
-    """A number that tells rows of `docs` apart even if all columns agree.
 
-    For a table read from files it is made from the file's name and the row's
-    place in it, which no cluster setting changes. For other inputs it is
-    Spark's running id, stable as long as the input is partitioned alike.
-    """
+def _from_files(docs: DataFrame) -> bool:
     try:
         docs.select("_metadata.row_index", "_metadata.file_name")
     except AnalysisException:
-        return F.monotonically_increasing_id()
+        return False
+    return True
+
+
+def stored(docs: DataFrame) -> DataFrame:
+    """`docs` as a table read from files, whose rows keep their places however
+    often they are read; any other input is written to the shared folder."""
+    return docs if _from_files(docs) else staged(docs, "documents")
+
+
+def row_nonce() -> Column:
+    """A number that tells rows of a stored() table apart even if all columns
+    agree: it is made from the file's name and the row's place in it."""
     return F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))

@@ -89,4 +89,4 @@ def encode_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     decoded from them."""
     ranks = bpe.read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     encoded = bpe.encode_documents(load_table(spark, sf_dir, "documents"), ranks)
-    return encoded.select("doc_id", "n_tokens", _sha256("ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
+    return encoded.select("doc_id", "n_tokens", _sha256("ids").alias("ids_sha256"), "decoded_sha256")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicount.llm.frames import row_nonce
+from lexicount.llm.frames import row_nonce, stored
 from lexicount.runtime import small_side, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -68,19 +68,33 @@ def _uniform(seed: int, *columns: Column) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(2**52))
 
 
+def _numbered_copies(sized: DataFrame) -> DataFrame:
+    """`again`: 0 for each row, or a running number among rows that agree in
+    doc_id, source and text. Equal rows thus draw different numbers, and the
+    same ones wherever they are stored. Only repeated rows are sorted."""
+    keys = ["doc_id", "source", "text_hash"]
+    repeated = sized.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*[F.col(k).alias(f"of_{k}") for k in keys])
+    same = F.expr(" and ".join(f"{k} <=> of_{k}" for k in keys))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("row_key"))
+    copies = staged(sized.join(small_side(staged(repeated, "repeated-rows")), same).select("row_key", number.alias("again")), "row-copies")
+    return sized.join(small_side(copies), "row_key", "left").withColumn("again", F.coalesce("again", F.lit(0)))
+
+
 def mixed_copies(docs: DataFrame, seed: int = 1, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """One row per row of `docs` (doc_id, text, source) with the number of
     whole copies the mix takes: row_key, doc_id, size, source_size, target and
-    copies (0, 1 or 2). row_key is row_nonce() of the input.
+    copies (0, 1 or 2). row_key is row_nonce() of the stored() input.
 
     The sample of a source ends where the next document would exceed the
     target. The gap that is left goes to the one document not yet sampled whose
     size is nearest to it, if that brings the source closer. Null sources form
     a source of their own. Documents without words have no size to give and
-    get whole copies only. Repeated rows are drawn one by one.
+    get whole copies only. Repeated rows are drawn one by one. The draw depends
+    on the rows alone, not on the files that hold them or their order.
     """
     sized = staged(
-        docs.select(row_nonce(docs).alias("row_key"), "doc_id", "source", word_count(F.col("text")).alias("size")),
+        stored(docs).select(row_nonce().alias("row_key"), "doc_id", "source", word_count(F.col("text")).alias("size"),
+                    F.xxhash64("text").alias("text_hash")),
         "document-sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -89,10 +103,10 @@ def mixed_copies(docs: DataFrame, seed: int = 1, weights: tuple[float, ...] = WE
     })
     targets = targets.withColumn("open", F.col("target") - F.col("whole") * F.col("source_size"))
     targets = staged(targets.withColumnRenamed("source", "of"), "targets")
-    joined = sized.join(small_side(targets), F.expr("source <=> of")).drop("of")
+    joined = _numbered_copies(sized).join(small_side(targets), F.expr("source <=> of")).drop("of")
 
     share = F.col("open") / F.col("source_size")
-    drawn = _uniform(seed, F.col("doc_id"), F.col("row_key"))
+    drawn = _uniform(seed, F.col("doc_id"), F.col("text_hash"), F.col("again"))
     fitting = F.least(F.col("size") / F.lit(float(FULL_ODDS_WORDS)), LARGEST_SHARE * F.col("open") / F.col("size"), F.lit(1.0))
     odds = share / (1 - share) * fitting
     ratio = drawn / (1 - drawn) / odds
@@ -130,8 +144,8 @@ def mixed_copies(docs: DataFrame, seed: int = 1, weights: tuple[float, ...] = WE
 
 def mixed_documents(docs: DataFrame, seed: int = 1, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it."""
+    docs = stored(docs)
     copies = staged(mixed_copies(docs, seed, weights).where("copies > 0").select("row_key", "copies"), "copies")
-    keyed = docs.select(row_nonce(docs).alias("__key"), "*")
-    repeated = keyed.join(small_side(copies), F.col("__key") == F.col("row_key"))
-    return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(row_nonce().alias("row_key"), F.struct("*").alias("row"))
+    repeated = keyed.join(small_side(copies), "row_key")
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.llm.frames import row_nonce
+from lexicount.llm.frames import row_nonce, stored
 from lexicount.llm.shingles import mix, shingle_sets
 from lexicount.operators.components import connected_components
 from lexicount.runtime import small_side, staged
@@ -125,17 +125,10 @@ def _blocks(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shingle sets of the wanted texts as bytes. Rows that have the wanted
-    row's doc_id but another text are left out."""
+    """Shingle sets of the wanted texts as bytes."""
     for batch in batches:
-        batch = batch.drop_duplicates()
-        kept = [
-            (set_id, block, shingles.tobytes())
-            for shingles, set_id, block in zip(
-                shingle_sets(batch["text"].tolist(), SHINGLE_WORDS), batch["set_id"], batch["block"])
-            if len(shingles) and set_hash(shingles) == set_id
-        ]
-        yield pd.DataFrame(kept, columns=["set_id", "block", "shingles"])
+        sets = [shingles.tobytes() for shingles in shingle_sets(batch["text"].tolist(), SHINGLE_WORDS)]
+        yield pd.DataFrame({"set_id": batch["set_id"], "block": batch["block"], "shingles": sets})
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -187,9 +180,9 @@ def _links(percent: int):
 
 
 def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
-    """row_key (row_nonce() of the input), doc_id, n_shingles, group_id and
+    """row_key (row_nonce() of the stored() input), doc_id, n_shingles, group_id and
     component_id of every row. Rows without words have no group_id."""
-    sketched = docs.select(row_nonce(docs).alias("row_key"), "doc_id", "text").mapInPandas(
+    sketched = docs.select(row_nonce().alias("row_key"), "doc_id", "text").mapInPandas(
         _sketched, "row_key long, doc_id long, set_id long, n_shingles long, bands array<long>"
     )
     rows = staged(sketched, "sketches")
@@ -197,9 +190,10 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
     placed, tasks = _blocks(sets.select("set_id", "n_shingles", "bands"))
-    first_ids = staged(rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "firsts")
-    wanted = staged(placed.join(first_ids, "set_id"), "wanted")
-    texts = docs.select("doc_id", "text").join(small_side(wanted), F.expr("doc_id <=> first_id"))
+    firsts = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
+    first_ids = staged(firsts, "firsts")
+    wanted = staged(placed.join(first_ids, "set_id").select("row_key", "set_id", "block"), "wanted")
+    texts = docs.select(row_nonce().alias("row_key"), "text").join(small_side(wanted), "row_key")
     shingles = staged(
         texts.select("text", "set_id", "block").mapInPandas(_shingled, "set_id long, block long, shingles binary"),
         "shingles",
@@ -232,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     have none, and such a row is kept only if it is alone. Other columns are
     ignored.
     """
-    return _grouped_rows(docs, percent).select(
+    return _grouped_rows(stored(docs), percent).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
@@ -242,10 +236,11 @@ def without_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     doc_id, or any one of several such rows. Rows without an id stay only if
     their group has no ids, and then one of them. Texts without words stay.
     """
+    docs = stored(docs)
     grouped = _grouped_rows(docs, percent).where("group_id is not null").select("row_key", "doc_id", "group_id")
     grouped = staged(grouped, "grouped-rows")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     chosen = staged(grouped.groupBy("group_id").agg(first).select("first.row_key"), "chosen-rows")
     copies = staged(grouped.join(small_side(chosen), "row_key", "left_anti").select("row_key"), "near-copies")
-    keyed = docs.select(row_nonce(docs).alias("row_key"), F.struct("*").alias("row"))
+    keyed = docs.select(row_nonce().alias("row_key"), F.struct("*").alias("row"))
     return keyed.join(small_side(copies), "row_key", "left_anti").select("row.*")

@@ -9,7 +9,8 @@ sequence in a few steps, however many are open.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,33 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lexicount.llm.bpe import SPLIT_PATTERN, rank_table
+from lexicount.llm.bpe import SPLIT_PATTERN, Tokenizer, rank_table
 
 # Tokens packed together: enough that the sequences left half empty at the end
 # hardly count, small enough for any executor.
 BLOCK_TOKENS = 4_000_000
 PADDING = 0
+# tiktoken's matcher gives up on white space of about a million characters, so
+# texts with runs of this length take the slower encoder of this package.
+_LONG_SPACE = re.compile(r"\s{100000}")
+
+
+def _encoder(rank_file: bytes) -> Callable[[str | None], np.ndarray]:
+    ranks = rank_table(rank_file)
+    coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    end = np.array([max(ranks.values()) + 1], dtype=np.uint32)
+
+    def encode(text: str | None) -> np.ndarray:
+        """Ids of a text with the end-of-document id."""
+        if not text:
+            return end
+        if len(text) >= 100_000 and _LONG_SPACE.search(text):
+            ids = np.frombuffer(Tokenizer(rank_file).encode_all([text])[0], dtype="<u4")
+        else:
+            ids = coder.encode_to_numpy(text, disallowed_special=())
+        return np.append(ids, end).astype(np.uint32)
+
+    return encode
 
 
 class FreeLengths:
@@ -106,15 +128,13 @@ def packed_sequences(docs: DataFrame, rank_file: bytes, length: int = 4096) -> D
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks = rank_table(rank_file)
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        end = np.array([max(ranks.values()) + 1], dtype=np.uint32)
+        encode = _encoder(rank_file)
         next_id = TaskContext.get().partitionId() << 33
         pieces, held = [], 0
         for batch in batches:
             doc_ids = [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
             for doc_id, text in zip(doc_ids, batch["text"]):
-                ids = np.append(coder.encode_to_numpy(text, disallowed_special=()) if text else [], end).astype(np.uint32)
+                ids = encode(text)
                 pieces += [(doc_id, k, ids[at : at + length]) for k, at in enumerate(range(0, len(ids), length))]
                 held += len(ids)
                 if held >= BLOCK_TOKENS:

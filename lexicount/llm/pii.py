@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -71,7 +72,7 @@ def strict_spans(text: str) -> list[Span]:
     spans = [(a, 0, b) for a, b in _emails(text)]
     if _DIGITS.search(text):
         spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+                  if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m.group().split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12 and 12 <= len(found := _digits(m.group())) <= 19 and _luhn(found):
                 spans.append((m.start(), 2, m.end()))
@@ -159,16 +160,38 @@ def _form(inside: str, kind: int) -> int:
     return zlib.crc32(f"{kind} {form}".encode())
 
 
-def _overlap(a: Span, b: Span) -> bool:
-    return a[0] < b[2] and b[0] < a[2]
+class _Taken:
+    """Stretches of a text in order, none overlapping another."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, span: Span) -> bool:
+        """Whether the span overlaps a stretch."""
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[0]
+
+    def add(self, span: Span) -> None:
+        """Take a span that meets no stretch."""
+        place = bisect_left(self.starts, span[0])
+        self.starts.insert(place, span[0])
+        self.ends.insert(place, span[2])
 
 
 def training_rows(text: str) -> list[list[float]]:
     """Features of the text's proposals, each with its form and label at the
     end."""
     strict, rows = strict_spans(text), []
+    taken = _Taken(strict)
     for span in proposed_spans(text):
-        if not any(_overlap(span, s) for s in strict):
+        if not taken.meets(span):
             rows.append([*span_features(text, span), _form(text[span[0] : span[2]], span[1]), 0.0])
     for start, kind, end in strict:
         before, after = text[max(0, start - 60) : start], text[end : end + 60]
@@ -190,14 +213,16 @@ class SpanSelector:
         and none that overlaps a span already reported."""
         if self.trees is None:
             return []
-        spans = [s for s in proposed_spans(text) if not any(_overlap(s, t) for t in strict)]
+        taken = _Taken(strict)
+        spans = [s for s in proposed_spans(text) if not taken.meets(s)]
         if not spans:
             return []
         likely = self.trees.probability(np.array([span_features(text, s) for s in spans]))
         chosen: list[Span] = []
         for p, span in sorted(zip(-likely, spans)):
-            if -p >= self.thresholds[span[1]] and not any(_overlap(span, c) for c in chosen):
+            if -p >= self.thresholds[span[1]] and not taken.meets(span):
                 chosen.append(span)
+                taken.add(span)
         return chosen
 
 

@@ -21,7 +21,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BACK = pow(_BASE, -1, 2**64)
 # Bytes hashed at a time: bounds the memory of the arrays below to about
 # 30 times this number.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 400_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:

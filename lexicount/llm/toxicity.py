@@ -101,7 +101,15 @@ def term_total(text: str, automaton: ahocorasick.Automaton) -> float:
                 excused.append((start, end))
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
-    return sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excused))
+    excused.sort()
+    total, seen, reach = 0.0, 0, 0
+    for at in sorted(hits):
+        while seen < len(excused) and excused[seen][0] <= at:
+            reach = max(reach, excused[seen][1])
+            seen += 1
+        if at >= reach:
+            total += hits[at]
+    return total
 
 
 def _inputs(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float]:
