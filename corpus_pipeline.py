@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's docs. All but the last
-return the columns of documents.
+return the columns of documents, whatever they are called. Null and empty texts
+fail the quality rules; rows that repeat a doc_id or have none are handled one by
+one in every stage; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share; n_chars follows the text."""
-    changed = line_dedup.without_shared_lines(docs)
-    shorter = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return changed.withColumn("n_chars", shorter).select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    changed = line_dedup.without_shared_lines(docs.select("doc_id", "text", others))
+    length = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": length.alias("n_chars")}
+    return changed.select(*[new.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +48,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, and the digest of what they decode to."""
     ranks = bpe.read_ranks(os.environ["TOKENIZER_DIR"])
-    return bpe.encode_documents(docs, ranks).select(
-        "doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode_documents(docs, ranks)
 
 
 STAGES: list[tuple[str, Stage]] = [
