@@ -25,6 +25,8 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from lexicount.llm.frames import frugal
+
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
@@ -344,4 +346,4 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 "decoded_sha256": [hashlib.sha256(tokenizer.decode(i)).hexdigest() for i in ids],
             })
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids binary, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInPandas(frugal(encode), "doc_id long, n_tokens long, ids binary, decoded_sha256 string")

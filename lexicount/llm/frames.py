@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import gc
+from collections.abc import Callable, Iterator
+
+import pyarrow
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +15,28 @@ from pyspark.sql import functions as F
 from lexicount.runtime import staged
 
 
+def frugal(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function over batches that hands its memory back when it is done.
+
+    Python workers serve many tasks, and what a task has freed would stay with
+    its worker: several hundred MB after long texts, beside those of the next
+    operator.
+    """
+
+    @functools.wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            gc.collect()
+            pyarrow.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+            if trim:
+                trim(0)
+
+    return run
+
+
 def _from_files(docs: DataFrame) -> bool:
     try:
         docs.select("_metadata.row_index", "_metadata.file_name")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.llm.frames import frugal
 from lexicount.llm.shingles import mix
 from lexicount.runtime import small_side, staged
 
@@ -123,7 +124,7 @@ def line_references(docs: DataFrame) -> DataFrame:
                 "doc_id": batch["doc_id"].astype("Int64").repeat([len(found) for found in keys]).to_numpy(),
             })
 
-    return docs.select("doc_id", "text").mapInPandas(references, "key binary, doc_id long")
+    return docs.select("doc_id", "text").mapInPandas(frugal(references), "key binary, doc_id long")
 
 
 def without_documents(references: DataFrame, deleted: DataFrame) -> DataFrame:

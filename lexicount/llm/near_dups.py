@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.llm.frames import row_nonce, stored
+from lexicount.llm.frames import frugal, row_nonce, stored
 from lexicount.llm.shingles import mix, shingle_sets
 from lexicount.operators.components import connected_components
 from lexicount.runtime import small_side, staged
@@ -183,7 +183,7 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     """row_key (row_nonce() of the stored() input), doc_id, n_shingles, group_id and
     component_id of every row. Rows without words have no group_id."""
     sketched = docs.select(row_nonce().alias("row_key"), "doc_id", "text").mapInPandas(
-        _sketched, "row_key long, doc_id long, set_id long, n_shingles long, bands array<long>"
+        frugal(_sketched), "row_key long, doc_id long, set_id long, n_shingles long, bands array<long>"
     )
     rows = staged(sketched, "sketches")
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
@@ -195,7 +195,7 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     wanted = staged(placed.join(first_ids, "set_id").select("row_key", "set_id", "block"), "wanted")
     texts = docs.select(row_nonce().alias("row_key"), "text").join(small_side(wanted), "row_key")
     shingles = staged(
-        texts.select("text", "set_id", "block").mapInPandas(_shingled, "set_id long, block long, shingles binary"),
+        texts.select("text", "set_id", "block").mapInPandas(frugal(_shingled), "set_id long, block long, shingles binary"),
         "shingles",
     )
     tasks = staged(tasks, "comparisons")

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexicount.llm.frames import frugal
 from lexicount.runtime import small_side, staged
 
 SPACES, SYMBOLS = b" \t\n\r\x0b\x0c", b"#*$%&|<>"
@@ -68,7 +69,10 @@ def _measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def features(text: str) -> Column:
     """measure() of the texts in a column."""
-    return F.pandas_udf(_measured, FEATURES)(text)
+    def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return frugal(_measured)(texts)
+
+    return F.pandas_udf(measured, FEATURES)(text)
 
 
 def _measures() -> dict[str, Column]:
