@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm import bpe, line_dedup, mixing, near_dups, packing, pii, quality, sharding, toxicity, vectors
+from lexicount.llm import archives, bpe, line_dedup, mixing, near_dups, packing, pii, quality, sharding, toxicity, vectors
+from lexicount.runtime import scratch_path
 from lexicount.sources.tables import load_table, table_path
 
 SHARDS = 40
@@ -90,3 +91,16 @@ def encode_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     ranks = bpe.read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     encoded = bpe.encode_documents(load_table(spark, sf_dir, "documents"), ranks)
     return encoded.select("doc_id", "n_tokens", _sha256("ids").alias("ids_sha256"), "decoded_sha256")
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as a WARC record, written to archives in the shared folder and
+    read back from there. Pages with equal html point to one of them."""
+    records = archives.with_originals(load_table(spark, sf_dir, "pages"))
+    written = archives.write_archives(records, scratch_path(spark, "web-archives"))
+
+    def page(record: str) -> Column:
+        return F.expr(f"try_cast(split_part({record}, ':', 3) as bigint)")
+
+    return archives.read_archives(written, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
