@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm import archives, bpe, line_dedup, mixing, near_dups, packing, pii, quality, sharding, toxicity, vectors
+from lexicount.llm import archives, bpe, line_dedup, mixing, near_dups, packing, pii, quality, search, sharding, toxicity, vectors
 from lexicount.runtime import scratch_path
 from lexicount.sources.tables import load_table, table_path
 
@@ -104,3 +104,9 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return archives.read_archives(written, payloads=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 best-matching documents for every benchmark item, to find where
+    its text may have leaked into the corpus."""
+    return search.ranked_documents(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))

@@ -45,13 +45,14 @@ _UP = _powers(_BASE, CHUNK_BYTES + 1)
 _DOWN = _powers(_BACK, CHUNK_BYTES + 1)
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start offset and hash of every word in an array of bytes."""
+def word_hashes(data: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start offset and hash of every word in an array of bytes. breaks: for
+    each byte value, whether it separates words."""
     n = len(data)
     up = _UP if n <= CHUNK_BYTES else _powers(_BASE, n + 1)
     down = _DOWN if n <= CHUNK_BYTES else _powers(_BACK, n + 1)
     inside = np.zeros(n + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     sums = np.zeros(n + 1, dtype=np.uint64)
@@ -91,7 +92,7 @@ def shingle_sets(texts: Sequence[str | None], size: int = 5) -> Iterator[np.ndar
             chunk.append((texts[at] or "").encode())
             held += len(chunk[-1]) + 1
             at += 1
-        starts, hashes = _word_hashes(np.frombuffer(b"\n".join(chunk), dtype=np.uint8))
+        starts, hashes = word_hashes(np.frombuffer(b"\n".join(chunk), dtype=np.uint8))
         bounds = np.searchsorted(starts, np.cumsum([0] + [len(c) + 1 for c in chunk]))
         runs = _combined(hashes, size)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
