@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm import archives, bpe, line_dedup, mixing, near_dups, packing, pii, quality, search, sharding, toxicity, vectors
-from lexicount.runtime import scratch_path
+from lexicount.llm import alignment, archives, bpe, line_dedup, mixing, near_dups, packing, pii, quality, search, sharding, toxicity, vectors
+from lexicount.runtime import scratch_path, staged
 from lexicount.sources.tables import load_table, table_path
 
 SHARDS = 40
@@ -110,3 +110,14 @@ def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 50 best-matching documents for every benchmark item, to find where
     its text may have leaked into the corpus."""
     return search.ranked_documents(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece model correspond in
+    every document, with corpus-wide counts of the linked ids."""
+    models = alignment.read_models(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = alignment.aligned_documents(load_table(spark, sf_dir, "documents"), *models)
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
+    stored = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return alignment.with_link_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
