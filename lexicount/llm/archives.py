@@ -36,6 +36,8 @@ WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 # An archive is closed once its records have this many compressed bytes, and
 # neighbouring records are read together up to this many.
 ARCHIVE_BYTES, RANGE_BYTES = 64 * 1024 * 1024, 4 * 1024 * 1024
+# What a task reads of the archives, at most about.
+TASK_BYTES = 128 * 1024 * 1024
 GZIP_LEVEL = 4
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -323,5 +325,6 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows, columns=names[: len(rows[0])])
 
-    ranges = archives.select("path").mapInPandas(locate, "path string, at long, length long").repartition("path", "at")
-    return ranges.mapInPandas(read, RECORDS + ", payload binary" * payloads)
+    ranges = staged(archives.select("path").mapInPandas(locate, "path string, at long, length long"), "record-ranges")
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, (ranges.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES)
+    return ranges.repartition(tasks, "path", "at").mapInPandas(read, RECORDS + ", payload binary" * payloads)
