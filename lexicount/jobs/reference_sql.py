@@ -35,18 +35,18 @@ def _scrub(expr: str, patterns) -> str:
 
 
 def _corpus_ctes(patterns=PUNCT_PATTERNS, stop_list: str | None = STOP_LIST, min_len: int = 3,
-                 drop_ints: bool = True, first_arrival: bool = False) -> str:
+                 drop_ints: bool = True, first_arrival: bool = False, batches: str = "load_batches") -> str:
     """CTEs: files, corpus_rows, corpus_lines, tokens (all tokens with
     position), kept (tokens under the given rules).
 
     first_arrival: the rows of an arrival stream instead of the loaded
     corpus (no batch rules; per key the earliest arrival, then the smallest
-    batch id)."""
+    batch id). batches: the table or subquery of load batches to go by."""
     if first_arrival:
         order, batch_rule = "l.arrived_at, l.batch_id", ""
     else:
         order = "l.arrived_at DESC, l.batch_id DESC"
-        batch_rule = "WHERE l.batch_id IN (SELECT batch_id FROM load_batches WHERE lower(status) = 'committed')"
+        batch_rule = "WHERE l.batch_id IN (SELECT batch_id FROM " + batches + " WHERE lower(status) = 'committed')"
     keep = ["true"]
     if min_len > 1:
         keep.append(f"length(word) >= {min_len}")
@@ -520,3 +520,104 @@ reach(v, r) AS (
 groups AS (SELECT v AS file_name, min(r) AS group_id FROM reach GROUP BY v)
 SELECT file_name, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
 """
+
+SEARCH_DOCUMENTS_SQL = CORPUS + """,
+counts AS (SELECT file_id, word, count(*) AS cnt FROM kept GROUP BY ALL),
+docs AS (SELECT file_id, sum(cnt) AS len FROM counts GROUP BY file_id),
+df AS (SELECT word, count(*) AS df FROM counts GROUP BY word),
+queries AS (
+  SELECT DISTINCT file_id AS query_id, word FROM kept
+  WHERE (file_id, line_no, piece) IN (SELECT (file_id, m.line_no, m.piece) FROM (
+    SELECT file_id, min({'line_no': line_no, 'piece': piece}) AS m FROM kept GROUP BY file_id))
+),
+scores AS (
+  SELECT query_id, file_id, round(sum(ln(1 + ((SELECT count(*) FROM docs) - df + 0.5) / (df + 0.5)) * 2.2 * cnt
+    / (cnt + 1.2 * (0.25 + 0.75 * len / (SELECT avg(len) FROM docs)))), 6) AS score
+  FROM queries JOIN counts USING (word) JOIN df USING (word) JOIN docs USING (file_id) GROUP BY ALL
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, file_id) AS BIGINT) AS rank, file_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+UNFILTERED = _corpus_ctes(stop_list=None, min_len=1, drop_ints=False)
+
+QUOTED_PASSAGES_SQL = UNFILTERED + """,
+words AS (SELECT file_id, line_no, word, row_number() OVER (PARTITION BY file_id ORDER BY line_no, piece, pos) AS n FROM tokens),
+runs AS (
+  SELECT file_id, line_no, n, [word, lead(word, 1) OVER f, lead(word, 2) OVER f, lead(word, 3) OVER f] AS run
+  FROM words WINDOW f AS (PARTITION BY file_id ORDER BY n) QUALIFY run[4] IS NOT NULL
+),
+shared AS (SELECT run FROM runs GROUP BY run HAVING count(DISTINCT file_id) > 1),
+hits AS (SELECT *, n - row_number() OVER (PARTITION BY file_id ORDER BY n) AS part FROM runs JOIN shared USING (run)),
+passages AS (
+  SELECT file_id, part, min(n) AS start_word, arg_min(line_no, n) AS line_no, max(n) + 3 AS last_word FROM hits GROUP BY file_id, part
+),
+others AS (
+  SELECT h.file_id, h.part, count(DISTINCT o.file_id) AS n_other_files
+  FROM hits h JOIN hits o ON o.run = h.run AND o.file_id != h.file_id GROUP BY h.file_id, h.part
+)
+SELECT p.file_id, p.start_word, p.line_no, last_word - start_word + 1 AS n_words,
+       (SELECT string_agg(word, ' ' ORDER BY n) FROM words w WHERE w.file_id = p.file_id AND n BETWEEN start_word AND last_word) AS passage,
+       n_other_files
+FROM passages p JOIN others o ON o.file_id = p.file_id AND o.part = p.part
+"""
+
+CONCORDANCE_SQL = CORPUS + """,
+placed AS (
+  SELECT file_id, file_name, line_no, piece, pos, word,
+         coalesce(string_agg(word, ' ') OVER (f ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '') AS before,
+         coalesce(string_agg(word, ' ') OVER (f ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '') AS after
+  FROM tokens WINDOW f AS (PARTITION BY file_id ORDER BY line_no, piece, pos)
+)
+SELECT file_id, line_no, piece, pos, word, file_name, before, after FROM placed
+SEMI JOIN kept USING (file_id, line_no, piece, pos)
+"""
+
+COLLOCATIONS_SQL = CORPUS + """,
+pairs AS (
+  SELECT a.word AS w1, b.word AS w2, CAST(count(*) AS DOUBLE) AS cnt
+  FROM kept a JOIN kept b ON a.file_id = b.file_id AND a.line_no = b.line_no AND a.piece = b.piece AND a.pos + 1 = b.pos GROUP BY ALL
+),
+tabled AS (
+  SELECT *, sum(cnt) OVER () AS n, sum(cnt) OVER (PARTITION BY w1) AS r, sum(cnt) OVER (PARTITION BY w2) AS c FROM pairs
+),
+cells AS (
+  SELECT w1, w2, cnt, unnest([
+    {'o': cnt, 'e': r * c / n}, {'o': r - cnt, 'e': r * (n - c) / n}, {'o': c - cnt, 'e': (n - r) * c / n},
+    {'o': n - r - c + cnt, 'e': (n - r) * (n - c) / n}]) AS cell
+  FROM tabled WHERE cnt * n > r * c
+),
+scored AS (
+  SELECT w1, w2, CAST(cnt AS BIGINT) AS cnt, round(2 * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END), 3) AS g2
+  FROM cells GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY g2 DESC, w1, w2) AS BIGINT) AS rank, w1, w2, cnt, g2 FROM scored QUALIFY rank <= 100
+"""
+
+EARLIER_BATCHES = """(SELECT * FROM load_batches WHERE batch_id != (
+  SELECT batch_id FROM load_batches WHERE lower(status) = 'committed' ORDER BY started_at DESC, batch_id DESC LIMIT 1))"""
+
+REFRESH_CHANGED_REPORTS_SQL = f"""
+WITH now_rows AS ({FILE_TOP_WORDS_SQL}),
+was_rows AS ({_file_top(_corpus_ctes(min_len=1, drop_ints=False, batches=EARLIER_BATCHES))}),
+now_reports AS (SELECT label, list((rank, word, cnt) ORDER BY rank) AS report, list(DISTINCT word) AS words FROM now_rows GROUP BY label),
+was_reports AS (SELECT label, list((rank, word, cnt) ORDER BY rank) AS report, list(DISTINCT word) AS words FROM was_rows GROUP BY label)
+SELECT coalesce(n.label, w.label) AS label,
+       CASE WHEN w.label IS NULL THEN 'new' WHEN n.label IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       len(list_filter(coalesce(n.words, []), lambda x: NOT list_contains(coalesce(w.words, []), x))) AS n_entered,
+       len(list_filter(coalesce(w.words, []), lambda x: NOT list_contains(coalesce(n.words, []), x))) AS n_left
+FROM now_reports n FULL JOIN was_reports w ON n.label = w.label WHERE n.report IS DISTINCT FROM w.report
+"""
+
+INCOMPLETE_FILES_SQL = CORPUS + """,
+stored AS (
+  SELECT file_id, line_no, bool_or(coalesce(lower(status) = 'committed', false)) AS loaded, list(DISTINCT l.batch_id) AS ids
+  FROM text_lines l LEFT JOIN load_batches b ON b.batch_id = l.batch_id GROUP BY file_id, line_no
+),
+totals AS (
+  SELECT file_id, count(*) AS n_lines, count(*) FILTER (NOT loaded) AS n_missing,
+         list_sort(list_distinct(flatten(list(ids) FILTER (NOT loaded)))) AS batches FROM stored GROUP BY file_id
+)
+SELECT f.file_id, file_name, label, coalesce(n_lines, 0) AS n_lines, coalesce(n_missing, 0) AS n_missing, coalesce(batches, []) AS batches
+FROM files f LEFT JOIN totals t ON t.file_id = f.file_id WHERE NOT hidden AND (n_lines IS NULL OR n_missing > 0)
+"""

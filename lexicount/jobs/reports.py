@@ -16,7 +16,9 @@ from lexicount.operators.ranking import sort_counts, top_k
 from lexicount.operators.tokens import Cleaning, clean_tokens
 from lexicount.plans import reports
 from lexicount.plans.corpus import CorpusStore, normalised_lang, with_file_attributes
-from lexicount.runtime import broadcast_if_small, checkpoint_root, scratch_path
+from lexicount.plans.publishing import PublishedReports
+from lexicount.runtime import broadcast_if_small, checkpoint_root, scratch_path, small_side, staged
+from lexicount.sources.lines import committed_batches
 from lexicount.sources.sinks import read_ranking, save_count_table, write_ranking
 
 K = 100
@@ -139,3 +141,25 @@ def language_top_words(spark: SparkSession, base: str) -> DataFrame:
         stops = part if stops is None else stops.unionByName(part)
     toks = toks.join(broadcast_if_small(stops), ["lang", "word"], "left_anti")
     return top_k(count_words(toks, by="lang"), 20, by="lang")
+
+
+def refresh_changed_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the per-file reports as they were before the newest committed
+    batch, then bring them up to date: label, change, n_entered, n_left.
+
+    Only labels of files with rows in that batch can differ, so only these
+    files' lines are counted again."""
+    store = _store(spark, base)
+    batches = store.table("load_batches")
+    newest = committed_batches(batches).join(batches, "batch_id").orderBy(F.desc("started_at"), F.desc("batch_id")).limit(1)
+    newest = staged(newest.select("batch_id"), "newest-batch")
+    before = CorpusStore(spark, base, {"load_batches": batches.join(F.broadcast(newest), "batch_id", "left_anti")})
+    published = PublishedReports(
+        reports.file_top_words(before.lines(), before.file_cleaning(), K), scratch_path(spark, "published-reports"))
+
+    touched = store.table("text_lines").join(F.broadcast(newest), "batch_id", "left_semi").select("file_id").distinct()
+    visible = store.files.where("not hidden").select("file_id", "label")
+    labels = staged(visible.join(touched, "file_id", "left_semi").select("label").distinct(), "touched-labels")
+    files = visible.join(small_side(labels), "label", "left_semi").select("file_id")
+    lines = store.lines().join(broadcast_if_small(files), "file_id", "left_semi")
+    return published.refresh(reports.file_top_words(lines, store.file_cleaning(), K), labels)

@@ -183,3 +183,9 @@ def incremental_word_counts(spark: SparkSession, base: str) -> DataFrame:
             store.corpus_cleaning())
     update_counts(spark, state, *args, max_steps=3)
     return update_counts(spark, state, *args)
+
+
+def incomplete_files(spark: SparkSession, base: str) -> DataFrame:
+    """Files whose counts are provisional, with the batches to load again."""
+    s = _store(spark, base)
+    return batches.incomplete_files(s.table("text_files"), s.table("text_lines"), s.table("load_batches"))

@@ -27,14 +27,16 @@ DEFAULT_MIN_LEN = 3
 
 
 class CorpusStore:
-    """Tables under one folder, `<base>/<table>.parquet`."""
+    """Tables under one folder, `<base>/<table>.parquet`. `replaced` holds
+    tables to use instead of the stored ones."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self.replaced = replaced or {}
 
     def table(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.base, name)
+        return self.replaced[name] if name in self.replaced else load_table(self.spark, self.base, name)
 
     @cached_property
     def files(self) -> DataFrame:

@@ -133,3 +133,10 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file at `path` (a commit marker)."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller itself has written in
+    this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
