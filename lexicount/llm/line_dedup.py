@@ -3,14 +3,17 @@
 The exact table has one row per document and long line: who holds what. It
 gives each line's reference count, grows by appending the rows of new
 documents and shrinks by leaving out those of deleted ones. Cuckoo filters,
-one per shard of the lines' hashes, hold the lines whose count is high enough
-to drop. They answer for most lines that these are not shared, without a look
-at the counts; unlike Bloom filters they also forget lines whose count falls.
+one per shard of the lines, hold the lines whose count is high enough to drop.
+Each reference meets only the filter of its own shard, which answers for most
+lines that these are not shared, without a look at the counts; unlike Bloom
+filters they also forget lines whose count falls. A LineIndex keeps both up to
+date as documents come and go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,17 +21,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.llm.frames import frugal
+from lexicount.llm.frames import frugal, row_nonce, stored
 from lexicount.llm.shingles import mix
 from lexicount.runtime import small_side, staged
 
 MIN_CHARS, MIN_DOCUMENTS = 20, 3
 SPACES = b" \t\n\r\x0b\x0c"
-# Shared lines per filter shard, about.
+# Shared lines per filter shard, about, when an index is built.
 SHARD_LINES = 100_000
-# The filters go to every task only up to this size together. Beyond it, all
-# references take the way to the exact counts.
-FILTER_BYTES = 64 * 1024 * 1024
+# References tested against a filter in one task, about; a line that very many
+# documents hold thus meets several copies of its filter.
+TASK_REFERENCES = 500_000
+
+REFERENCES = "key binary, row_key long, doc_id long"
 
 
 class CuckooFilter:
@@ -114,22 +119,19 @@ def line_key(line: bytes) -> bytes | None:
 
 
 def line_references(docs: DataFrame) -> DataFrame:
-    """(key, doc_id) once per row of `docs` and distinct long line in it."""
+    """(key, row_key, doc_id) once per row of `docs`, a stored() table, and
+    distinct long line in it."""
 
     def references(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = [{line_key(line) for line in (text or "").encode().split(b"\n")} - {None} for text in batch["text"]]
+            sizes = [len(found) for found in keys]
             yield pd.DataFrame({
-                "key": [key for found in keys for key in found],
-                "doc_id": batch["doc_id"].astype("Int64").repeat([len(found) for found in keys]).to_numpy(),
+                "key": pd.Series([key for found in keys for key in found], dtype=object), "row_key": batch["row_key"].repeat(sizes).to_numpy(),
+                "doc_id": batch["doc_id"].astype("Int64").repeat(sizes).to_numpy(),
             })
 
-    return docs.select("doc_id", "text").mapInPandas(frugal(references), "key binary, doc_id long")
-
-
-def without_documents(references: DataFrame, deleted: DataFrame) -> DataFrame:
-    """References after the documents in `deleted` (doc_id) have gone."""
-    return references.join(deleted.select("doc_id").distinct(), "doc_id", "left_anti").select("key", "doc_id")
+    return docs.select(row_nonce().alias("row_key"), "doc_id", "text").mapInPandas(frugal(references), REFERENCES)
 
 
 def shared_lines(references: DataFrame) -> DataFrame:
@@ -143,33 +145,20 @@ def _hashes(keys: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(keys), dtype="<u8")[::2].astype(np.uint64)
 
 
-def _shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return (hashes >> np.uint64(33)).astype(np.int64) % shards
-
-
-def _with_shard(lines: DataFrame, shards: int) -> DataFrame:
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(shard=_shards_of(_hashes(batch["key"]), shards))
-
-    return lines.select("key").mapInPandas(add, "key binary, shard int")
-
-
-def filter_shards(shared: DataFrame, shards: int) -> DataFrame:
-    """(shard, filter): the cuckoo filter of each shard that has lines."""
+def filter_shards(shared: DataFrame) -> DataFrame:
+    """(shard, filter): the cuckoo filter of each shard's lines (key, shard)."""
 
     def build(lines: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"shard": lines["shard"][:1], "filter": [CuckooFilter.of(_hashes(lines["key"])).to_bytes()]})
 
-    return _with_shard(shared, shards).groupBy("shard").applyInPandas(build, "shard int, filter binary")
+    return shared.select("key", "shard").groupBy("shard").applyInPandas(build, "shard long, filter binary")
 
 
-def updated_filters(filters: DataFrame, added: DataFrame, removed: DataFrame, shards: int) -> DataFrame:
-    """The filters after lines became shared (`added`: key) or are no longer
-    (`removed`: key). Only a filter that overflows is left out and listed with
-    a null filter, to be built anew from the counts."""
-    changes = _with_shard(added, shards).withColumn("gone", F.lit(False)).unionByName(
-        _with_shard(removed, shards).withColumn("gone", F.lit(True)))
+def updated_filters(filters: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The filters after lines (key, shard) became shared (`added`) or no longer
+    are (`removed`). A filter that overflows is null, to be built anew from the
+    counts."""
+    changes = added.select("key", "shard", F.lit(False).alias("gone")).unionByName(removed.select("key", "shard", F.lit(True).alias("gone")))
 
     def update(key: tuple[int], old: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
         gone = lines["gone"].astype(bool)
@@ -178,41 +167,82 @@ def updated_filters(filters: DataFrame, added: DataFrame, removed: DataFrame, sh
         for value in _hashes(lines["key"][gone]).tolist():
             current.remove(value)
         fits = all(current.add(value) for value in new.tolist())
-        return pd.DataFrame({"shard": [key[0]], "filter": [current.to_bytes() if fits else None]})
+        return pd.DataFrame({"shard": [key[0]], "filter": pd.Series([current.to_bytes() if fits else None], dtype=object)})
 
-    return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(update, "shard int, filter binary")
+    return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(update, "shard long, filter binary")
 
 
-def _likely_shared(references: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
-    """References whose line is in the filters, and about one in 8,000 others."""
-    size = filters.agg(F.coalesce(F.sum(F.length("filter")), F.lit(0))).first()[0]
-    if size > FILTER_BYTES:
-        return references
-    sent = references.sparkSession.sparkContext.broadcast({row["shard"]: bytes(row["filter"]) for row in filters.collect()})
-
-    def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loaded = {shard: CuckooFilter.from_bytes(data) for shard, data in sent.value.items()}
-        for batch in batches:
-            hashes, keep = _hashes(batch["key"]), np.zeros(len(batch), dtype=bool)
-            places = _shards_of(hashes, shards)
-            for shard in np.unique(places).tolist():
-                if shard in loaded:
-                    own = places == shard
-                    keep[own] = loaded[shard].contains(hashes[own])
-            yield batch[keep]
+@dataclass
+class LineIndex:
+    """Who holds which long line (references: key, row_key, doc_id) and the
+    filters of shared lines (shard, filter), both stored tables."""
 
-    return references.mapInPandas(test, "key binary, doc_id long")
+    references: DataFrame
+    filters: DataFrame
+    shards: int
 
-
-def dropped_lines(references: DataFrame) -> DataFrame:
-    """(doc_id, keys): the lines that each document loses. `references` must be
-    a stored table, since it is read twice."""
-    shared = staged(shared_lines(references), "shared-lines")
-    shards = max(1, shared.count() // SHARD_LINES)
-    filters = staged(filter_shards(shared, shards), "line-filters")
-    likely = _likely_shared(references, filters, shards)
-    lost = likely.join(small_side(shared), "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-    return lost.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    @classmethod
+    def of(cls, docs: DataFrame) -> LineIndex:
+        """The index of `docs` (doc_id, text), a stored() table."""
+        references = staged(line_references(docs), "line-references")
+        shared = staged(shared_lines(references).select("key"), "shared-lines")
+        index = cls(references, shared, max(1, shared.count() // SHARD_LINES))
+        index.filters = staged(filter_shards(index._sharded(shared)), "line-filters")
+        return index
+
+    def _sharded(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(self.shards)))
+
+    def _after(self, references: DataFrame, touched: DataFrame) -> LineIndex:
+        """The index with other references, which differ in `touched` keys only.
+        Reference counts are compared for these keys alone."""
+        touched = staged(touched.select("key").distinct(), "touched-lines")
+        before, now = (staged(shared_lines(r.join(small_side(touched), "key", "left_semi")).select("key"), "shared-lines")
+                       for r in (self.references, references))
+        changed = updated_filters(
+            self.filters, self._sharded(now.join(before, "key", "left_anti")), self._sharded(before.join(now, "key", "left_anti")))
+        changed = staged(changed, "line-filters")
+        full = changed.where("filter is null").select("shard")
+        if not full.isEmpty():
+            anew = self._sharded(shared_lines(references).select("key")).join(F.broadcast(full), "shard", "left_semi")
+            changed = staged(changed.where("filter is not null").unionByName(filter_shards(anew)), "line-filters")
+        return LineIndex(references, changed, self.shards)
+
+    def with_documents(self, docs: DataFrame) -> LineIndex:
+        """The index after the rows of `docs`, a stored() table, have come."""
+        new = staged(line_references(docs), "line-references")
+        return self._after(staged(self.references.unionByName(new), "line-references"), new)
+
+    def without_documents(self, deleted: DataFrame) -> LineIndex:
+        """The index after the documents in `deleted` (doc_id) have gone."""
+        gone = small_side(staged(deleted.select("doc_id").distinct(), "deleted-documents"))
+        left = staged(self.references.join(gone, "doc_id", "left_anti").select("key", "row_key", "doc_id"), "line-references")
+        return self._after(left, self.references.join(gone, "doc_id", "left_semi"))
+
+    def likely_shared(self) -> DataFrame:
+        """References whose line is in its filter, and about one in 8,000
+        others."""
+        sharded = self._sharded(self.references)
+        tasks = sharded.groupBy("shard").agg(F.ceil(F.count("*") / TASK_REFERENCES).alias("tasks"))
+        tasks = staged(tasks, "filter-tasks")
+        copies = self.filters.join(F.broadcast(tasks), "shard").select(
+            "shard", "filter", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
+        dealt = sharded.join(F.broadcast(tasks), "shard").withColumn("task", F.pmod(F.xxhash64("row_key"), F.col("tasks"))).drop("tasks")
+
+        def test(references: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
+            if not len(filters) or not len(references):
+                return references[:0].drop(columns=["shard", "task"])
+            known = CuckooFilter.from_bytes(filters["filter"].iloc[0])
+            return references[known.contains(_hashes(references["key"]))].drop(columns=["shard", "task"])
+
+        return dealt.groupBy("shard", "task").cogroup(copies.groupBy("shard", "task")).applyInPandas(test, REFERENCES)
+
+    def dropped_lines(self) -> DataFrame:
+        """(row_key, keys): the lines that each row loses."""
+        likely = staged(self.likely_shared(), "likely-shared")
+        shared = shared_lines(self.references.join(small_side(staged(likely.select("key").distinct(), "likely-lines")), "key", "left_semi"))
+        lost = likely.join(small_side(staged(shared, "shared-lines")), "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        return lost.groupBy("row_key").agg(F.collect_set("key").alias("keys"))
 
 
 def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -228,7 +258,7 @@ def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[p
         yield pd.DataFrame(rows, columns=["n_lines", "n_dropped", "text"])
 
 
-def without_shared_lines(docs: DataFrame) -> DataFrame:
+def without_shared_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
     """The rows of `docs` (doc_id, text and any others) without the lines that
     they share with others, and with n_lines (before) and n_dropped.
 
@@ -237,11 +267,15 @@ def without_shared_lines(docs: DataFrame) -> DataFrame:
     rows that repeat this doc_id all keep it, and any document counts as
     larger than one without doc_id. A null text is one empty line and comes
     back empty. Columns named n_lines or n_dropped are replaced.
+
+    index: that of a larger corpus which holds the rows of `docs`, a stored()
+    table; by default `docs` is the whole corpus.
     """
-    lost = staged(dropped_lines(staged(line_references(docs), "line-references")), "dropped-lines")
-    lost = lost.select(F.col("doc_id").alias("__of"), F.col("keys").alias("__keys"))
+    docs = stored(docs)
+    lost = staged((index or LineIndex.of(docs)).dropped_lines(), "dropped-lines")
+    lost = lost.select(F.col("row_key").alias("__of"), F.col("keys").alias("__keys"))
     shorten = F.pandas_udf(_without_lines, "n_lines long, n_dropped long, text string")
-    joined = docs.drop("n_lines", "n_dropped").join(small_side(lost), F.expr("doc_id <=> __of"), "left")
-    result = joined.withColumn("__new", shorten("text", "__keys"))
+    keyed = docs.select(row_nonce().alias("__row"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")])
+    result = keyed.join(small_side(lost), F.col("__row") == F.col("__of"), "left").withColumn("__new", shorten("text", "__keys"))
     return result.withColumns({"text": F.col("__new.text"), "n_lines": F.col("__new.n_lines"), "n_dropped": F.col("__new.n_dropped")}).drop(
-        "__of", "__keys", "__new")
+        "__row", "__of", "__keys", "__new")

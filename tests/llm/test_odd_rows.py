@@ -44,13 +44,32 @@ def test_shared_lines_stay_in_the_largest_id(docs):
     assert left in ([], [(0, "", 1), (4, "", 1), (4, "", 1), (5, f" {LINE.upper()}\t\nown", 0)])
 
 
-def test_references_shrink_when_documents_go(spark):
-    docs = spark.createDataFrame([(i, LINE) for i in range(4)], "doc_id long, text string")
-    references = line_dedup.line_references(docs)
-    assert line_dedup.shared_lines(references).first()["keeper"] == 3
-    fewer = line_dedup.without_documents(references, spark.createDataFrame([(3,)], "doc_id long"))
-    assert tuple(line_dedup.shared_lines(fewer).first())[1:] == (3, 2)
-    assert line_dedup.shared_lines(fewer.where("doc_id > 0")).count() == 0
+@pytest.mark.parametrize("room", [1, 100_000])
+def test_added_and_deleted_documents(spark, tmp_path, monkeypatch, room):
+    """An index that documents came to and went from drops the same lines as a
+    new one. With room for one line per shard, filters overflow on the way."""
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", room)
+    monkeypatch.setattr(line_dedup, "TASK_REFERENCES", 7)
+
+    def table(name, ids):
+        own = "this made-up line is only in document"
+        rows = [(i, "\n".join([f"{own} {i}", *(f"this is the made-up line number {k}" for k in range(40) if i % (k + 2) == 0)])) for i in ids]
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    old, new, left = table("old", range(60)), table("new", range(60, 140)), table("left", range(30))
+    grown = line_dedup.LineIndex.of(old).with_documents(new)
+    shrunk = grown.without_documents(spark.range(30, 140).withColumnRenamed("id", "doc_id"))
+
+    def lost(index):
+        keyed = index.dropped_lines().join(index.references.select("row_key", "doc_id").distinct(), "row_key")
+        return {(r["doc_id"], bytes(k)) for r in keyed.collect() for k in r["keys"]}
+
+    assert lost(shrunk) == lost(line_dedup.LineIndex.of(left))
+    assert lost(grown) == lost(line_dedup.LineIndex.of(table("all", range(140)))) != lost(shrunk)
+    assert grown.likely_shared().count() < grown.references.count()
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.without_shared_lines(old, grown).collect()}
+    assert kept[0] == "this made-up line is only in document 0" and len(kept) == 60
 
 
 def test_cuckoo_filter_forgets():
