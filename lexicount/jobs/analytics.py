@@ -192,12 +192,12 @@ def approx_distinct_words_by_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
-    """Words holding at least 0.1% of the kept tokens, with their counts."""
+    """Words holding at least 0.1% of the kept tokens, with estimated counts,
+    from one pass in bounded memory."""
     from lexicount.operators.sketches import heavy_words
 
     store = _store(spark, base)
-    counts = reports.corpus_counts(store.lines(), store.corpus_cleaning()).checkpoint(eager=True)
-    return heavy_words(counts, 0.001)
+    return heavy_words(store.tokens(store.corpus_cleaning()), 0.001)
 
 
 def approx_count_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -3,19 +3,19 @@ quantiles and sampled counts.
 
 Distinct counts use Spark's HyperLogLog++ aggregate (a fixed-size sketch
 per group, merged map-side), quantiles use the Greenwald-Khanna summary of
-percentile_approx, and heavy hitters come from the partial/final hash
-aggregate of word counts, whose per-task memory is bounded by spilling.
+percentile_approx, and heavy hitters come from a mergeable sketch of frequent
+items.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.operators.counts import count_words
-from lexicount.operators.stats import scalar
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% gives
 # estimates well inside a 5% error bound.
@@ -24,6 +24,9 @@ DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the values.
 QUANTILE_ACCURACY = 10_000
 
+# Words that the sketch of frequent words tracks, the most that Spark allows.
+TRACKED_WORDS = 1_000_000
+
 
 def approx_distinct(tokens: DataFrame, by: str | None = None, word: str = "word") -> DataFrame:
     """Estimated distinct words ([by,] n_distinct) from one pass over tokens."""
@@ -31,16 +34,18 @@ def approx_distinct(tokens: DataFrame, by: str | None = None, word: str = "word"
     return tokens.groupBy(by).agg(est) if by else tokens.agg(est)
 
 
-def heavy_words(counts: DataFrame, min_share: float = 0.001, word: str = "word") -> DataFrame:
+def heavy_words(tokens: DataFrame, min_share: float = 0.001, word: str = "word") -> DataFrame:
     """Words holding at least min_share of all tokens: word, est_cnt.
 
-    The counts come from a partial aggregate, so est_cnt is the exact count;
-    the share threshold is applied against the exact token total.
+    One pass fills a sketch of frequent items that tracks a bounded number of
+    words, whatever the vocabulary. Each estimate is off by at most a few
+    millionths of all tokens, so every word above min_share is found and none
+    below half of it.
     """
-    total = scalar(counts.agg(F.sum("cnt")))
-    return counts.where(F.col("cnt") >= F.lit(min_share * total)).select(
-        word, F.col("cnt").cast("double").alias("est_cnt")
-    )
+    top = F.expr(f"approx_top_k(`{word}`, {math.ceil(2 / min_share)}, {TRACKED_WORDS})")
+    found = tokens.agg(F.count("*").alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= 0.75 * min_share * F.col("total")).select(
+        F.col("item").alias(word), F.col("count").cast("double").alias("est_cnt"))
 
 
 def count_quantiles(counts: DataFrame, probs: Sequence[float] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
