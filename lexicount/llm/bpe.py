@@ -21,7 +21,8 @@ from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -317,11 +318,13 @@ def read_ranks(folder: str, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
         return file.read()
 
 
-def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Consecutive rows whose texts have about PART_CHARS characters."""
-    ends = batch["text"].str.len().fillna(0).cumsum() // PART_CHARS
-    for _, part in batch.groupby(ends.to_numpy(), sort=False):
-        yield part
+    sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // PART_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
@@ -335,15 +338,15 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     gives the text itself.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(rank_file)
         for batch in (part for whole in batches for part in _parts(whole)):
-            ids = tokenizer.encode_all([text or "" for text in batch["text"]])
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_tokens": [len(i) // 4 for i in ids],
-                "ids": ids,
-                "decoded_sha256": [hashlib.sha256(tokenizer.decode(i)).hexdigest() for i in ids],
+            ids = tokenizer.encode_all([text or "" for text in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"),
+                "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                "ids": pa.array(ids, pa.binary()),
+                "decoded_sha256": pa.array([hashlib.sha256(tokenizer.decode(i)).hexdigest() for i in ids], pa.string()),
             })
 
-    return docs.select("doc_id", "text").mapInPandas(frugal(encode), "doc_id long, n_tokens long, ids binary, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(frugal(encode), "doc_id long, n_tokens long, ids binary, decoded_sha256 string")

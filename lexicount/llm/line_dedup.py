@@ -31,7 +31,7 @@ SPACES = b" \t\n\r\x0b\x0c"
 SHARD_LINES = 100_000
 # References tested against a filter in one task, about; a line that very many
 # documents hold thus meets several copies of its filter.
-TASK_REFERENCES = 500_000
+TASK_REFERENCES = 200_000
 
 REFERENCES = "key binary, row_key long, doc_id long"
 
@@ -274,7 +274,11 @@ def without_shared_lines(docs: DataFrame, index: LineIndex | None = None) -> Dat
     docs = stored(docs)
     lost = staged((index or LineIndex.of(docs)).dropped_lines(), "dropped-lines")
     lost = lost.select(F.col("row_key").alias("__of"), F.col("keys").alias("__keys"))
-    shorten = F.pandas_udf(_without_lines, "n_lines long, n_dropped long, text string")
+
+    def shortened(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        return frugal(_without_lines)(batches)
+
+    shorten = F.pandas_udf(shortened, "n_lines long, n_dropped long, text string")
     keyed = docs.select(row_nonce().alias("__row"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")])
     result = keyed.join(small_side(lost), F.col("__row") == F.col("__of"), "left").withColumn("__new", shorten("text", "__keys"))
     return result.withColumns({"text": F.col("__new.text"), "n_lines": F.col("__new.n_lines"), "n_dropped": F.col("__new.n_dropped")}).drop(
