@@ -13,6 +13,9 @@ source, n_chars) or of vectors:
     near_dups    groups of near-identical documents
     line_dedup   drop lines that many documents share, reversibly
     bpe          byte-level BPE encoding and decoding
+    archives     web archives in ZIP files, written and read by byte ranges
+    search       ranked search over bit-sliced Bloom signatures
+    alignment    which tokens of two tokenizers correspond
 
 `jobs` runs each of them over the tables of a folder.
 """
