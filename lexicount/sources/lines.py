@@ -159,12 +159,12 @@ def under_path(uri_col: str, prefix: str):
 
 
 def union_of_paths(lines: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """Lines of each input path, concatenated with duplicates kept (UNION ALL)."""
-    parts = [lines.where(under_path("uri", p)) for p in prefixes]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Lines of each input path, concatenated with duplicates kept (UNION ALL).
+
+    One scan serves all paths: a line comes once for each path that holds it."""
+    times = sum((under_path("uri", p).cast("int") for p in prefixes), F.lit(0))
+    held = lines.withColumn("_times", times).where("_times > 0")
+    return held.withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times")
 
 
 def lines_per_file(lines: DataFrame) -> DataFrame:
