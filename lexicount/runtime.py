@@ -116,6 +116,19 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file `src` to `dst`, taking the place of a file there in the
+    same step."""
+    jvm, sc = spark.sparkContext._jvm, spark.sparkContext
+    hadoop = jvm.org.apache.hadoop.fs
+    _, source = _fs(spark, src)
+    _, target = _fs(spark, dst)
+    how = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(source.toUri(), sc._jsc.hadoopConfiguration())
+    context.rename(source, target, how)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

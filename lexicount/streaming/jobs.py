@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexicount.operators.counts import count_words, merge_counts
+from lexicount.operators.counts import count_words
 from lexicount.operators.ranking import rank_order, top_k
 from lexicount.operators.tokens import Cleaning, clean_tokens
 from lexicount.sources.lines import split_physical
 from lexicount.streaming import sinks
 from lexicount.streaming.lines import (
+    CLOCK_SKEW_S,
     DEDUP_DELAY,
     LATE_AFTER_S,
     first_arrivals,
@@ -115,43 +116,52 @@ def _numbered(df: DataFrame) -> DataFrame:
 def top_words_refresh(stream: DataFrame, text_files: DataFrame, cleaning: Cleaning, out: str, checkpoint: str,
                       k: int = 100, available_now: bool = True) -> StreamingQuery:
     """Keep the top-k report current: after each trigger the k most frequent
-    words so far are written as a new version (epoch) of the report.
+    words so far take the place of the report at `out`, in one step.
 
     The state holds every word's count; each trigger emits only the top k
     (sort and limit over the aggregate in complete mode)."""
     toks = clean_tokens(stream_lines(stream, text_files), cleaning)
     top = count_words(toks).orderBy(*rank_order()).limit(k)
-    return _start(top, checkpoint, "complete", sinks.epoch_writer(out, _numbered), available_now)
+    return _start(top, checkpoint, "complete", lambda batch, _: sinks.replace_report(_numbered(batch), out), available_now)
 
 
 def read_top_words(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of the report."""
-    return sinks.latest_epoch(spark, out).select("rank", "word", "cnt")
+    """The report as of the last trigger."""
+    return sinks.read_report(spark, out).select("rank", "word", "cnt")
 
 
 # -- windowed top words -----------------------------------------------------
 
-def windowed_word_counts(stream: DataFrame, text_files: DataFrame, cleaning: Cleaning, out: str, checkpoint: str,
-                         window: str = "1 hour", late_after_s: int = LATE_AFTER_S,
-                         available_now: bool = True) -> StreamingQuery:
-    """Word counts per tumbling window of writing time, ignoring rows that
-    arrive more than late_after_s after being written.
-
-    Lateness is judged per row and nothing else drops one: each trigger writes
-    the counts of its own rows, and readers add them up. A window is final once
-    late_after_s have passed since its end."""
-    rows = on_time(first_arrivals(known_rows(stream, text_files)), late_after_s)
-    lines = split_physical(rows.select("file_id", "file_name", "line_no", "line", "written_at"))
-    tokens = clean_tokens(lines, cleaning).select(F.window("written_at", window)["start"].alias("window_start"), "word")
+def windowed_top_words(stream: DataFrame, text_files: DataFrame, cleaning: Cleaning, out: str, checkpoint: str,
+                       k: int = 10, window: str = "1 hour", late_after_s: int = LATE_AFTER_S,
+                       clock_skew_s: int = CLOCK_SKEW_S, available_now: bool = True) -> StreamingQuery:
+    """The k most frequent words of each tumbling window of writing time. Each
+    window is written once, when no row can change it any more.
+
+    Rows that arrive more than late_after_s after being written are ignored, so
+    a window is final once the stream has reached late_after_s past its end.
+    The stream has to deliver rows in order of arrival, up to what one trigger
+    holds; clock_skew_s is how far written_at may lie ahead of arrived_at. Only
+    rows of open windows are kept as state. Copies of a line carry the same
+    written_at; the one that arrived first counts, wherever triggers begin.
+
+    Time moves on with every row, also with those of unlisted files: a source
+    that ends or falls silent closes its last windows by sending one."""
+    waiting = stream.withWatermark("written_at", f"{late_after_s + clock_skew_s} seconds")
+    rows = on_time(known_rows(waiting, text_files), late_after_s)
+    first = rows.groupBy(F.window("written_at", window), "file_id", "file_name", "line_no").agg(
+        F.min_by("line", F.struct("arrived_at", "batch_id")).alias("line"))
+    lines = split_physical(first.select("file_id", "file_name", "line_no", "line", F.col("window.start").alias("window_start")))
+    tokens = clean_tokens(lines, cleaning).select("window_start", "word")
     return _start(tokens, checkpoint, "append",
-                  sinks.epoch_writer(out, lambda batch: count_words(batch, by="window_start")), available_now)
+                  sinks.epoch_writer(out, lambda batch: top_k(count_words(batch, by="window_start"), k, by="window_start")),
+                  available_now)
 
 
-def read_windowed_top_words(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
-    """window_start, rank, word, cnt: the k most frequent words of each window
-    over all rows so far."""
-    counts = merge_counts(sinks.read_epochs(spark, out), by="window_start")
-    return top_k(counts, k, by="window_start").select("window_start", "rank", "word", "cnt")
+def read_windowed_top_words(spark: SparkSession, out: str) -> DataFrame:
+    """window_start, rank, word, cnt of all windows closed so far."""
+    schema = "window_start timestamp, rank bigint, word string, cnt bigint"
+    return sinks.read_epochs(spark, out, schema).drop("epoch")
 
 
 # -- late-line routing ------------------------------------------------------
