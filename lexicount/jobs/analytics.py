@@ -71,11 +71,10 @@ def words_in_all_files(spark: SparkSession, base: str) -> DataFrame:
 def hapax_words(spark: SparkSession, base: str) -> DataFrame:
     """Words occurring once in the corpus, with where: word, file_name, line_no, piece."""
     store = _store(spark, base)
-    toks = store.tokens(store.corpus_cleaning())
-    per_word = toks.groupBy("word").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct("file_name", "line_no", "piece")).alias("_at")
-    )
-    return per_word.where(F.col("_n") == 1).select("word", "_at.file_name", "_at.line_no", "_at.piece")
+    place = ("file_id", "line_no", "piece")
+    # a word's single occurrence is its smallest place; numbers are kept without sorting all tokens
+    per_word = store.tokens(store.corpus_cleaning()).groupBy("word").agg(F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in place])
+    return with_file_attributes(per_word.where("_n = 1"), store, "file_name").select("word", "file_name", "line_no", "piece")
 
 
 def language_vocabulary(spark: SparkSession, base: str) -> DataFrame:
@@ -233,10 +232,10 @@ def most_similar_file(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_file_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-copy groups: components of links with cosine >= 0.8."""
-    from lexicount.operators.similarity import doc_norms, document_groups, similarity_links
+    from lexicount.operators.similarity import doc_norms, document_groups, grouping_links
 
     store = _store(spark, base)
     vectors = _profile_vectors(store)
-    links = similarity_links(vectors, 0.8)
+    links = grouping_links(vectors, 0.8)
     groups = document_groups(doc_norms(vectors), links)
     return groups.select(F.col("doc").alias("file_name"), "group_id", "group_size")

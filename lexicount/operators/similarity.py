@@ -4,9 +4,9 @@ Exact cosine similarity over all document pairs, computed as a blocked
 matrix product. Documents are hashed into B blocks; each vector row is sent
 to the B block pairs its block takes part in, and one task per block pair
 multiplies the two blocks' count matrices (numpy, over the words the two
-blocks share). A task emits only its best candidate per document, or the
-links above a threshold, never a row per shared word, so the output stays
-proportional to documents or to real links.
+blocks share). A task emits only its best candidate per document, or as many
+links as connect its similar documents, never a row per shared word or per
+similar pair, so the output stays proportional to its documents.
 
 Near-copy groups are the connected components of the link graph, found by
 iterated min-label propagation over DataFrames with the lineage cut by
@@ -126,22 +126,59 @@ def nearest_documents(vectors: DataFrame, doc: str = "file_name") -> DataFrame:
     return top.select(F.col("doc").alias(doc), F.col("b.cand").alias("nearest"), (-F.col("b.neg")).alias("similarity"))
 
 
-def similarity_links(vectors: DataFrame, threshold: float, doc: str = "file_name") -> DataFrame:
-    """doc, cand, sim for every pair of distinct documents with cosine
-    similarity >= threshold (each pair once, doc < cand)."""
-    vectors, norms, n_docs, n_blocks = _prepare(vectors, doc)
-    spark = vectors.sparkSession
+def _spanning(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Positions of links that join the same nodes as all given links do, at
+    most one fewer than there are nodes."""
+    root: dict[str, str] = {}
+
+    def top(node: str) -> str:
+        while (above := root.setdefault(node, node)) != node:
+            root[node] = root[above]
+            node = above
+        return node
+
+    kept = []
+    for at, (a, b) in enumerate(zip(left, right)):
+        a, b = top(a), top(b)
+        if a != b:
+            root[b] = a
+            kept.append(at)
+    return np.array(kept, dtype=int)
+
+
+def _equal_profiles(vectors: DataFrame, doc: str) -> DataFrame:
+    """doc, cand for each document with word counts: cand is the smallest
+    document with the same counts, told by two 64-bit hashes of them."""
+    hashes = [F.expr(f"bit_xor(xxhash64({seed}, word, cnt))").alias(f"h{seed}") for seed in (1, 2)]
+    profiles = vectors.where("cnt > 0").groupBy(F.col(doc).alias("doc")).agg(*hashes)
+    smallest = profiles.groupBy("h1", "h2").agg(F.min("doc").alias("cand"))
+    return profiles.join(smallest, ["h1", "h2"]).select("doc", "cand")
+
+
+def grouping_links(vectors: DataFrame, threshold: float, doc: str = "file_name") -> DataFrame:
+    """doc, cand: links that connect the same documents as all pairs with
+    cosine similarity >= threshold do.
+
+    n copies give n - 1 links and are compared with others only once. Of the
+    similar pairs that a task finds, it returns no more than connect them, so
+    large groups do not give a link for every pair.
+    """
+    same = staged(_equal_profiles(vectors, doc), "equal-profiles")
+    distinct = vectors.join(same.where("doc = cand").select(F.col("doc").alias(doc)), doc, "left_semi")
+    copies = same.where("doc != cand")
+    distinct, norms, n_docs, n_blocks = _prepare(distinct, doc)
     if n_docs < 2:
-        return spark.createDataFrame([], PAIR_SCHEMA)
+        return copies
 
     def links(pdf: pd.DataFrame) -> pd.DataFrame:
         ldocs, rdocs, sims, _ = _similarities(pdf)
         li, ri = np.nonzero(sims >= threshold - 1e-12)
         a, b = np.asarray(ldocs)[li], np.asarray(rdocs)[ri]
-        lo, hi = np.minimum(a, b), np.maximum(a, b)
-        return pd.DataFrame({"doc": lo, "cand": hi, "sim": sims[li, ri]}).drop_duplicates(["doc", "cand"])
+        kept = _spanning(a, b)
+        return pd.DataFrame({"doc": a[kept], "cand": b[kept]})
 
-    return _block_pairs(vectors, norms, doc, n_blocks).groupBy("bi", "bj").applyInPandas(links, PAIR_SCHEMA)
+    found = _block_pairs(distinct, norms, doc, n_blocks).groupBy("bi", "bj").applyInPandas(links, "doc string, cand string")
+    return copies.unionByName(found)
 
 
 def document_groups(nodes: DataFrame, links: DataFrame, node: str = "doc") -> DataFrame:

@@ -121,15 +121,13 @@ def daily_counts(tokens: DataFrame, day_col: str = "day") -> DataFrame:
 
 def vocabulary_growth(daily: DataFrame, day_col: str = "day") -> DataFrame:
     """Per day: n_tokens, n_new (words first seen that day), n_cumulative.
+    daily: day, word, cnt, with one row for each word of a day.
 
     The running sum is a window over days only, one row per calendar day.
     """
-    tokens_per_day = daily.groupBy(day_col).agg(F.sum("cnt").cast("bigint").alias("n_tokens"))
-    first_days = daily.groupBy("word").agg(F.min(day_col).alias(day_col))
-    new_per_day = first_days.groupBy(day_col).agg(F.count(F.lit(1)).alias("n_new"))
-    days = tokens_per_day.join(new_per_day, day_col, "left").withColumn(
-        "n_new", F.coalesce("n_new", F.lit(0)).cast("bigint")
-    )
+    first_day = F.min(day_col).over(Window.partitionBy("word"))
+    days = daily.withColumn("_new", (F.col(day_col) == first_day).cast("bigint")).groupBy(day_col).agg(
+        F.sum("cnt").cast("bigint").alias("n_tokens"), F.sum("_new").alias("n_new"))
     running = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("n_cumulative", F.sum("n_new").over(running).cast("bigint")).select(
         day_col, "n_tokens", "n_new", "n_cumulative"
