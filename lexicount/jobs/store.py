@@ -181,7 +181,7 @@ def incremental_word_counts(spark: SparkSession, base: str) -> DataFrame:
     state = scratch_path(spark, "incremental_counts")
     args = (store.table("text_lines"), store.table("text_files"), store.table("load_batches"),
             store.corpus_cleaning())
-    update_counts(spark, state, *args, max_steps=3)
+    update_counts(spark, state, *args, batches_per_step=1, max_steps=3)
     return update_counts(spark, state, *args)
 
 
