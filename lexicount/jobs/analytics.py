@@ -17,7 +17,7 @@ from lexicount.operators.ranking import sort_counts
 from lexicount.operators.tokens import Cleaning
 from lexicount.plans import reports
 from lexicount.plans.corpus import CorpusStore, normalised_lang, with_file_attributes
-from lexicount.runtime import checkpoint_root
+from lexicount.runtime import checkpoint_root, staged
 from lexicount.sources import legacy, lists
 
 
@@ -27,11 +27,10 @@ def _store(spark: SparkSession, base: str) -> CorpusStore:
 
 
 def _doc_counts(store: CorpusStore, cleaning: Cleaning) -> DataFrame:
-    """Per-document counts, checkpointed to the shared folder: the operators
-    over them read a global scalar (such as the document total) before their
-    main query, and both then read the checkpoint instead of recounting the
-    corpus."""
-    return reports.file_counts(store.lines(), cleaning).checkpoint(eager=True)
+    """Per-document counts, stored in the shared folder: the operators over them
+    read a global scalar (such as the document total) before their main query,
+    and both then read the table instead of recounting the corpus."""
+    return staged(reports.file_counts(store.lines(), cleaning), "document-counts")
 
 
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:

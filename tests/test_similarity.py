@@ -40,3 +40,18 @@ def test_groups_need_few_links(spark, monkeypatch):
     expected = plain_groups(profiles)
     assert 3 < len(set(expected.values())) < 42
     assert {r["doc"]: r["group_id"] for r in found.collect()} == expected
+
+
+def made_up_counts(spark, n_docs: int, seed: int) -> tuple[dict[str, dict], object]:
+    draw = random.Random(seed)
+    profiles = {f"doc{n:02}": {f"w{draw.randrange(40)}": draw.randrange(1, 9) for _ in range(12)} | {"the": 5} for n in range(n_docs)}
+    rows = [(d, w, n) for d, words in profiles.items() for w, n in words.items()]
+    return profiles, spark.createDataFrame(rows, "file_name string, word string, cnt long")
+
+
+def test_counts_are_stored_once_however_many_blocks_there_are(spark):
+    profiles, vectors = made_up_counts(spark, 60, 1)
+    stored = similarity._blocks(vectors, "file_name", 12).selectExpr("length(counts) / 8 AS n", "docs").collect()
+    assert len(stored) > 6
+    assert sum(block["n"] for block in stored) == sum(map(len, profiles.values()))
+    assert sorted(d for block in stored for d in block["docs"]) == sorted(profiles)
