@@ -55,3 +55,18 @@ def test_counts_are_stored_once_however_many_blocks_there_are(spark):
     assert len(stored) > 6
     assert sum(block["n"] for block in stored) == sum(map(len, profiles.values()))
     assert sorted(d for block in stored for d in block["docs"]) == sorted(profiles)
+
+
+def test_nearest_document_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_DOCS", 8)
+    for dense in (0, 10**9):  # all words looked up, and all in dense columns
+        monkeypatch.setattr(similarity, "DENSE_PAIRS", dense)
+        profiles, vectors = made_up_counts(spark, 50, 2)
+        norm = {d: math.sqrt(sum(n * n for n in v.values())) for d, v in profiles.items()}
+        expected = {}
+        for a, b in itertools.permutations(profiles, 2):
+            sim = sum(n * profiles[b].get(w, 0) for w, n in profiles[a].items()) / (norm[a] * norm[b])
+            expected[a] = min(expected.get(a, (1, "")), (-sim, b))
+        found = {r["file_name"]: (-r["similarity"], r["nearest"]) for r in similarity.nearest_documents(vectors).collect()}
+        assert {d: b for d, (_, b) in found.items()} == {d: b for d, (_, b) in expected.items()}
+        assert all(math.isclose(found[d][0], expected[d][0]) for d in expected)
