@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +37,13 @@ def test_empty_table(spark, folder, tmp_path):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_texts_are_encoded_in_small_batches(spark, monkeypatch):
+    def batch_sizes(docs, ranks):
+        return docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+
+    monkeypatch.setattr(corpus_pipeline.bpe, "encode_documents", batch_sizes)
+    docs = spark.range(5000).selectExpr("id as doc_id", "'made-up text' as text").coalesce(1)
+    sizes = [row.n for row in corpus_pipeline.encode_texts(spark, docs, "").collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 1000
