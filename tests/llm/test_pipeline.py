@@ -47,3 +47,16 @@ def test_texts_are_encoded_in_small_batches(spark, monkeypatch):
     docs = spark.range(5000).selectExpr("id as doc_id", "'made-up text' as text").coalesce(1)
     sizes = [row.n for row in corpus_pipeline.encode_texts(spark, docs, "").collect()]
     assert sum(sizes) == 5000 and max(sizes) <= 1000
+
+
+@pytest.mark.parametrize("module, operator, stage", [
+    ("quality", "good_documents", "keep_good_documents"), ("line_dedup", "without_shared_lines", "remove_shared_lines")])
+def test_texts_are_filtered_in_small_batches(spark, monkeypatch, module, operator, stage):
+    def batch_sizes(docs):
+        size = F.pandas_udf(lambda texts: texts.map(lambda _: str(len(texts))), "string")
+        return docs.withColumns({"text": size("text"), "n_dropped": F.lit(0)})
+
+    monkeypatch.setattr(getattr(corpus_pipeline, module), operator, batch_sizes)
+    docs = spark.range(5000).selectExpr("id as doc_id", "'made-up text' as text", "12L as n_chars").coalesce(1)
+    sizes = [int(row.text) for row in getattr(corpus_pipeline, stage)(spark, docs, "").collect()]
+    assert len(sizes) == 5000 and max(sizes) <= 1000
